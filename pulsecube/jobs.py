@@ -33,7 +33,7 @@ from pulsecube.operators import (
     quality,
 )
 from pulsecube.plans import nightly_cube
-from pulsecube.plans.app_report import app_daily_report as build_app_report
+from pulsecube.plans import app_report as app_report_plan
 from pulsecube.plans.feed_report import feed_daily_report as build_feed_report
 from pulsecube.schemas import FEED_ACTIONS_SCHEMA
 from pulsecube.sources import summary_table, tables, tsv
@@ -283,8 +283,13 @@ def app_user_daily(spark: SparkSession, folder: str, as_of: DateLike | None = No
 def app_daily_report(spark: SparkSession, folder: str, as_of: DateLike | None = None) -> DataFrame:
     """The morning app report row; the comparison CSV and chart data are written too."""
     as_of = resolve_as_of(spark, folder, as_of)
-    report = build_app_report(_feed(spark, folder), _messages(spark, folder), as_of)
-    report.write(run_folder(spark, "app_daily_report"))
+    work = run_folder(spark, "app_daily_report")
+    # The report rows are computed once: their per-day totals (one row per
+    # day) are stored and every output of the report is derived from them.
+    totals = app_report_plan.daily_totals(_feed(spark, folder), _messages(spark, folder), as_of)
+    totals.coalesce(1).write.mode("errorifexists").parquet(f"{work}/daily_totals")
+    report = app_report_plan.app_report_from_totals(spark.read.parquet(f"{work}/daily_totals"))
+    report.write(work)
     return report.headline
 
 

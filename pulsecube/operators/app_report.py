@@ -122,6 +122,43 @@ def source_shares(sources: tuple[str, ...] = ("ads", "organic")) -> list[Column]
     ]
 
 
+def report_totals(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Additive totals of report rows per day (and ``keys``).
+
+    Every report figure is a ratio of these sums, so the headline, the daily
+    figures and the week-over-week comparison can all be derived from this
+    small table (one row per day and key) instead of from the report rows.
+    ``ctr_hundredths`` is the sum of rounded CTRs as whole hundredths and
+    ``ctr_rows`` the number of rows with a CTR.
+    """
+    return rows.groupBy("day", *keys).agg(
+        F.count(F.lit(1)).alias("user_rows"),
+        F.sum("views").alias("views"),
+        F.sum("likes").alias("likes"),
+        F.sum(F.rint(F.col("ctr") * F.lit(100.0)).cast("long")).alias("ctr_hundredths"),
+        F.count("ctr").alias("ctr_rows"),
+        F.sum("messages").alias("messages"),
+        F.count_if(F.col("source") == "ads").alias("ads_rows"),
+        F.count_if(F.col("source") == "organic").alias("organic_rows"),
+    )
+
+
+def kpi_latest_from_totals(totals: DataFrame) -> DataFrame:
+    """Headline figures and source shares of the latest day of ``report_totals``."""
+    latest = totals.select(F.max("day")).scalar()
+    return totals.where(F.col("day") == latest).select(
+        "day",
+        "user_rows",
+        "views",
+        "likes",
+        safe_ratio("ctr_hundredths", F.col("ctr_rows") * F.lit(100)).alias("mean_ctr"),
+        "messages",
+        safe_ratio("messages", "user_rows").alias("messages_per_user"),
+        round_half_even(safe_ratio("ads_rows", "user_rows"), 4).alias("users_ads"),
+        round_half_even(safe_ratio("organic_rows", "user_rows"), 4).alias("users_organic"),
+    )
+
+
 def latest_day_rows(rows: DataFrame) -> DataFrame:
     """Rows of the greatest ``day``, found by an uncorrelated scalar subquery."""
     latest = rows.select(F.max("day")).scalar()

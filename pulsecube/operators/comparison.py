@@ -3,8 +3,9 @@
 This week runs from the Monday of the latest day L through L; the previous
 week runs from the Monday of L - 7 through L - 7, so both cover the same
 weekdays. Weeks are matched by dates, never by week numbers, so a comparison
-across a year end works. Figures are aggregated per period first; the pivot
-to Previous_week / This_week / Difference happens on those few rows.
+across a year end works. Report rows are first reduced to additive totals per
+day, the periods are summed from those, and the pivot to Previous_week /
+This_week / Difference happens on the few resulting rows.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from pulsecube.functions.dates import week_start_monday
 from pulsecube.functions.numeric import round_half_even, safe_ratio
+from pulsecube.operators.app_report import report_totals
 
 PERIODS = ("Previous_week", "This_week", "Difference")
 WOW_METRICS = ("user_rows", "views", "likes", "mean_ctr", "messages_per_user")
 
 
 def tag_periods(rows: DataFrame) -> DataFrame:
-    """Report rows of the two compared periods, with a ``period`` column."""
+    """Rows (report rows or per-day totals) of the two compared periods, with a ``period`` column."""
     latest = rows.select(F.max("day")).scalar()
     cut = F.date_sub(latest, 7)
     day = F.col("day")
@@ -31,15 +33,14 @@ def tag_periods(rows: DataFrame) -> DataFrame:
 
 
 def _period_figures(tagged: DataFrame, keys: list[Column]) -> DataFrame:
-    hundredths = F.sum(F.rint(F.col("ctr") * F.lit(100.0)).cast("long"))
-    per = tagged.groupBy(*keys, "period").agg(
-        F.count(F.lit(1)).cast("double").alias("user_rows"),
+    """Figures per period (and keys) from tagged per-day totals."""
+    return tagged.groupBy(*keys, "period").agg(
+        F.sum("user_rows").cast("double").alias("user_rows"),
         F.sum("views").cast("double").alias("views"),
         F.sum("likes").cast("double").alias("likes"),
-        safe_ratio(hundredths, F.count("ctr") * F.lit(100)).alias("mean_ctr"),
-        safe_ratio(F.sum("messages_per_user"), F.count(F.lit(1))).alias("messages_per_user"),
+        safe_ratio(F.sum("ctr_hundredths"), F.sum("ctr_rows") * F.lit(100)).alias("mean_ctr"),
+        safe_ratio(F.sum("messages"), F.sum("user_rows")).alias("messages_per_user"),
     )
-    return per
 
 
 def _pivot_periods(per: DataFrame, key_names: list[str]) -> DataFrame:
@@ -67,13 +68,17 @@ def _pivot_periods(per: DataFrame, key_names: list[str]) -> DataFrame:
 
 def week_over_week(rows: DataFrame) -> DataFrame:
     """Three rows (Previous_week, This_week, Difference) of five figures; none for empty input."""
-    per = _period_figures(tag_periods(rows), [])
-    return _pivot_periods(per, [])
+    return week_over_week_from_totals(report_totals(rows))
+
+
+def week_over_week_from_totals(totals: DataFrame) -> DataFrame:
+    """The comparison from per-day ``report_totals`` of the report rows."""
+    return _pivot_periods(_period_figures(tag_periods(totals), []), [])
 
 
 def week_over_week_by_source(rows: DataFrame) -> DataFrame:
     """The week-over-week comparison per source value, null included."""
-    per = _period_figures(tag_periods(rows), [F.col("source")])
+    per = _period_figures(tag_periods(report_totals(rows, ("source",))), [F.col("source")])
     return _pivot_periods(per, ["source"])
 
 

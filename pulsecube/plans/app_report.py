@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from pulsecube.functions.dates import DateLike
 from pulsecube.functions.text import rounded_text, with_thousands
-from pulsecube.operators.app_report import app_kpi_latest, app_user_daily
+from pulsecube.operators.app_report import app_user_daily, kpi_latest_from_totals, report_totals
 from pulsecube.operators.comparison import (
     WOW_METRICS,
     ordered_periods,
-    week_over_week,
+    week_over_week_from_totals,
     week_over_week_pct,
 )
 
@@ -86,18 +86,30 @@ class AppReport:
         )
 
 
+def app_report_from_totals(
+    totals: DataFrame, labels: Mapping[str, str] = APP_REPORT_LABELS
+) -> AppReport:
+    """The app report from per-day ``report_totals`` of its report rows."""
+    headline = kpi_latest_from_totals(totals).withColumn("text", app_report_text(labels))
+    wow = week_over_week_from_totals(totals)
+    return AppReport(headline=headline, week_over_week=wow, week_over_week_pct=week_over_week_pct(wow))
+
+
 def app_daily_report(
     feed: DataFrame,
     messages: DataFrame,
     as_of: DateLike,
     labels: Mapping[str, str] = APP_REPORT_LABELS,
 ) -> AppReport:
-    """Build the app report for a run on ``as_of`` from the fifteen preceding days."""
-    rows = app_user_daily(feed, messages, as_of)
-    headline = app_kpi_latest(rows)
-    headline = headline.select(
-        "day", "user_rows", "views", "likes", "mean_ctr", "messages", "messages_per_user",
-        "users_ads", "users_organic",
-    ).withColumn("text", app_report_text(labels))
-    wow = week_over_week(rows)
-    return AppReport(headline=headline, week_over_week=wow, week_over_week_pct=week_over_week_pct(wow))
+    """Build the app report for a run on ``as_of`` from the fifteen preceding days.
+
+    The frames are lazy and share the per-day totals; callers producing all
+    three outputs should store ``daily_totals`` once and use
+    ``app_report_from_totals`` on the stored copy, as the app report job does.
+    """
+    return app_report_from_totals(daily_totals(feed, messages, as_of), labels)
+
+
+def daily_totals(feed: DataFrame, messages: DataFrame, as_of: DateLike) -> DataFrame:
+    """Per-day totals of the report rows of a run on ``as_of`` (at most fifteen rows)."""
+    return report_totals(app_user_daily(feed, messages, as_of))

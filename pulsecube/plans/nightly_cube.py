@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 from pulsecube.functions.dates import DateLike, day_of, to_date_value
 from pulsecube.operators.cube import activity_cube, daily_activity_cube
 from pulsecube.schemas import SUMMARY_COLUMNS, SUMMARY_TABLE_SCHEMA
-from pulsecube.sources.summary_table import append_days, read_summary_table, replace_days
+from pulsecube.sources.summary_table import (
+    append_days,
+    overwrite_days,
+    read_summary_table,
+    replace_days,
+)
 
 
 def report_day(as_of: DateLike) -> dt.date:
@@ -104,19 +109,18 @@ def catch_up(
     if latest is None or latest >= last:
         return spark.createDataFrame([], SUMMARY_TABLE_SCHEMA)
     first = latest + dt.timedelta(days=1)
+    # All days are computed in one job and staged partitioned by day, so
+    # each day's insert below reads only its own staged folder. The cube has
+    # a few dozen rows per day, so gathering each day into one task before
+    # the write is cheap and leaves one file per day. No day after the
+    # latest loaded day holds rows, so nothing has to be emptied.
     all_days = f"{staging}/all_days"
-    activity_cube(feed, messages, first, last).select(*SUMMARY_COLUMNS).write.mode(
-        "errorifexists"
-    ).parquet(all_days)
-    computed = spark.read.schema(SUMMARY_TABLE_SCHEMA).parquet(all_days)
+    cube = activity_cube(feed, messages, first, last).select(*SUMMARY_COLUMNS)
+    cube.repartition("event_date").write.mode("errorifexists").partitionBy("event_date").parquet(
+        all_days
+    )
+    computed = spark.read.schema(SUMMARY_TABLE_SCHEMA).parquet(all_days).select(*SUMMARY_COLUMNS)
     days_with_rows = sorted(r.event_date for r in computed.select("event_date").distinct().collect())
     for day in days_with_rows:
-        replace_days(
-            spark,
-            computed.where(F.col("event_date") == F.lit(day)),
-            table,
-            day,
-            day,
-            f"{staging}/day={day.isoformat()}",
-        )
+        overwrite_days(spark, computed.where(F.col("event_date") == F.lit(day)), table)
     return computed

@@ -4,6 +4,7 @@ from pulsecube.sources.summary_table import (
     append_days,
     create_summary_table,
     read_summary_table,
+    overwrite_days,
     replace_days,
 )
 from pulsecube.sources.tables import (
@@ -27,6 +28,7 @@ __all__ = [
     "read_summary_table",
     "read_tsv_with_names",
     "reject_unusable",
+    "overwrite_days",
     "replace_days",
     "run_folder",
     "shared_folder",

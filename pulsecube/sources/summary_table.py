@@ -82,6 +82,24 @@ def _stored_days(spark: SparkSession, table: str) -> set[dt.date]:
     return days
 
 
+def overwrite_days(spark: SparkSession, staged: DataFrame, table: str) -> None:
+    """Replace every day present in ``staged`` with its rows; other days stay as they are.
+
+    ``staged`` should be rows already written to storage (for instance a
+    staging folder read back), so that the rows are not recomputed and each
+    day's partition is replaced in a single commit.
+    """
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        _conform(staged).write.insertInto(_check_name(table), overwrite=True)
+    finally:
+        if previous is None:
+            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
+        else:
+            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def replace_days(
     spark: SparkSession,
     rows: DataFrame,
@@ -108,15 +126,7 @@ def replace_days(
     if outside:
         raise ValueError(f"rows outside the replaced range: {sorted(outside)[:3]}")
     if written:
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            staged.write.insertInto(table, overwrite=True)
-        finally:
-            if previous is None:
-                spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-            else:
-                spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        overwrite_days(spark, staged, table)
     stale = sorted(d for d in _stored_days(spark, table) if lo <= d <= hi and d not in written)
     if stale:
         view = f"_empty_{table.replace('.', '_')}"
