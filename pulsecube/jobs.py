@@ -254,6 +254,13 @@ def feed_kpi_by_country_source_daily(
     return feed_kpis.feed_kpi_by_country_source_daily(_feed(spark, folder), start, end)
 
 
+def ctr_by_post_daily(
+    spark: SparkSession, folder: str, start: DateLike | None = None, end: DateLike | None = None
+) -> DataFrame:
+    """Distinct users, views, likes and CTR per day and post."""
+    return feed_kpis.ctr_by_post_daily(_feed(spark, folder), start, end)
+
+
 def feed_kpi_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly feed KPIs per Monday-to-Sunday week."""
     return feed_kpis.feed_kpi_weekly(_feed(spark, folder))
@@ -350,6 +357,11 @@ def app_dau_daily(spark: SparkSession, folder: str) -> DataFrame:
     return audience.app_dau_daily(_feed(spark, folder), _messages(spark, folder))
 
 
+def user_retention_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, feed users and their returns to the feed 1, 7 and 30 days later."""
+    return audience.user_retention_daily(_feed(spark, folder))
+
+
 def feed_messenger_overlap_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily users of only the feed, only the messenger, or both."""
     return audience.feed_messenger_overlap_daily(_feed(spark, folder), _messages(spark, folder))

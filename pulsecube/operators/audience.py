@@ -7,10 +7,11 @@ tables with two aggregations that pre-aggregate on the map side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsecube.functions.dates import DateLike, day_of, time_in_days
+from pulsecube.functions.numeric import safe_ratio
 
 
 def _user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -67,3 +68,46 @@ def senders_without_feed_daily(
     return users.where((F.col("sent_rows") > 0) & (F.col("feed_rows") == 0)).select(
         "event_date", "user_id", F.col("sent_rows").alias("messages")
     )
+
+
+# Days after a cohort day at which feed users are checked for a return.
+RETENTION_HORIZONS = (1, 7, 30)
+
+
+def user_retention_daily(feed: DataFrame, horizons: tuple[int, ...] = RETENTION_HORIZONS) -> DataFrame:
+    """Per day: feed users of that day and how many are active again ``k`` days later.
+
+    A user is active on a day with any feed row. Each row is copied to the
+    days ``0`` and ``k`` before its own day, tagged with the offset, and the
+    copies are aggregated once per (day, user): offset 0 marks a cohort
+    member and offset ``k`` a return after ``k`` days. This replaces a
+    self-join of users' active days, which would pair every two days of a
+    user, with one aggregation that combines repeats on the map side. Counts
+    for a horizon that reaches past the latest feed day are null, since the
+    return cannot be observed yet; the shares are the counts over ``users``.
+    """
+    offsets = (0, *horizons)
+    tagged = feed.select(
+        "user_id",
+        day_of("time").alias("day"),
+        F.explode(F.array(*[F.lit(k) for k in offsets])).alias("offset"),
+    )
+    per_user = tagged.groupBy(F.date_sub("day", F.col("offset")).alias("event_date"), "user_id").agg(
+        *[F.max(F.col("offset") == F.lit(k)).alias(f"at_{k}") for k in offsets]
+    )
+    daily = per_user.where(F.col("at_0")).groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("users"),
+        *[F.count_if(F.col(f"at_{k}")).alias(f"returned_{k}") for k in horizons],
+    )
+    # The latest feed day is the latest cohort day; ``daily`` has one row per
+    # day, so the whole-table window over it is small.
+    daily = daily.withColumn("last_day", F.max("event_date").over(Window.partitionBy()))
+    last_day = F.col("last_day")
+    columns = [F.col("event_date"), F.col("users")]
+    for k in horizons:
+        observed = F.date_add("event_date", k) <= last_day
+        columns.append(F.when(observed, F.col(f"returned_{k}")).alias(f"retained_{k}d"))
+    for k in horizons:
+        observed = F.date_add("event_date", k) <= last_day
+        columns.append(F.when(observed, safe_ratio(f"returned_{k}", "users")).alias(f"retention_{k}d"))
+    return daily.select(*columns)

@@ -33,11 +33,13 @@ RANGE_JOBS = [
     "activity_cube_range", "feed_kpi_by_segment_daily", "feed_kpi_by_country_source_daily",
     "feed_kpi_week_ago_change", "app_kpi_daily", "source_share_daily", "app_kpi_monthly",
     "senders_without_feed_daily", "cube_history_reconcile", "activity_cube_backfill",
+    "ctr_by_post_daily",
 ]
 WHOLE_TABLE_JOBS = [
     "feed_kpi_weekly", "message_kpi_daily", "app_dau_daily", "feed_messenger_overlap_daily",
     "feed_actions_validation", "message_actions_validation", "event_repeats_daily",
     "cube_history_dedupe", "cube_history_load_audit", "cube_history_missing_days",
+    "user_retention_daily",
 ]
 SQL_NAME = {"activity_cube_range": "activity_cube_range"}
 
