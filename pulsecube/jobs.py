@@ -58,10 +58,10 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _event_day_span(spark: SparkSession, folder: str) -> tuple[dt.date | None, dt.date | None]:
-    days = _feed(spark, folder).select(day_of("time").alias("d")).unionByName(
-        _messages(spark, folder).select(day_of("time").alias("d"))
-    )
-    row = days.agg(F.min("d"), F.max("d")).first()
+    # The day of the earliest (latest) time is the earliest (latest) day, so
+    # the times are aggregated as stored and only the two results converted.
+    times = _feed(spark, folder).select("time").unionByName(_messages(spark, folder).select("time"))
+    row = times.agg(day_of(F.min("time")), day_of(F.max("time"))).first()
     return row[0], row[1]
 
 
