@@ -261,6 +261,13 @@ def ctr_by_post_daily(
     return feed_kpis.ctr_by_post_daily(_feed(spark, folder), start, end)
 
 
+def top_posts_daily(
+    spark: SparkSession, folder: str, start: DateLike | None = None, end: DateLike | None = None
+) -> DataFrame:
+    """The ten most viewed posts of each day with their likes, CTR and distinct users."""
+    return feed_kpis.top_posts_daily(_feed(spark, folder), 10, start, end)
+
+
 def feed_kpi_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly feed KPIs per Monday-to-Sunday week."""
     return feed_kpis.feed_kpi_weekly(_feed(spark, folder))

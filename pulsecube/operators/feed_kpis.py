@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsecube.functions.dates import DateLike, day_of, time_in_days, to_date_value, week_end_sunday
@@ -223,3 +223,22 @@ def ctr_by_post_daily(feed: DataFrame, start: DateLike | None = None, end: DateL
         likes_col().alias("likes"),
     )
     return _with_ctr(per_post)
+
+
+def top_posts_daily(
+    feed: DataFrame, k: int = 10, start: DateLike | None = None, end: DateLike | None = None
+) -> DataFrame:
+    """The ``k`` most viewed posts of each day, ranked 1..k (ties: more likes, then lower post id).
+
+    Rows without a post are left out. The rank filter lets Spark keep only
+    the top ``k`` rows per day in every task before the rows of a day meet,
+    so a day with many posts never moves more than ``k`` rows per task.
+    """
+    per_post = ctr_by_post_daily(feed, start, end).where(F.col("post_id").isNotNull())
+    order = Window.partitionBy("event_date").orderBy(
+        F.col("views").desc(), F.col("likes").desc(), F.col("post_id").asc()
+    )
+    ranked = per_post.withColumn("rank", F.row_number().over(order))
+    return ranked.where(F.col("rank") <= F.lit(k)).select(
+        "event_date", "rank", "post_id", "views", "likes", "ctr", "users"
+    )

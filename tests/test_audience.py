@@ -83,3 +83,32 @@ def test_ctr_by_post_daily_brute_force(spark):
     assert_same_rows([tuple(r) for r in result.collect()], expected)
     bounded = ctr_by_post_daily(feed_frame(spark, rows), D0, D0)
     assert {r.event_date for r in bounded.collect()} == {D0}
+
+
+def test_top_posts_daily_ties_and_brute_force(spark):
+    from pulsecube.operators.feed_kpis import top_posts_daily
+
+    rng = random.Random(5)
+    rows = [
+        _row(rng.randrange(30), rng.choice([1, 2, 3, 4, 5, None]), rng.choice(["view", "like"]), D0 + dt.timedelta(days=rng.randrange(2)))
+        for _ in range(200)
+    ]
+    # posts 8 and 9 tie on views and likes on the day after; the lower id ranks first
+    rows += [_row(1, 9, "view", D0 + dt.timedelta(days=2)), _row(2, 8, "view", D0 + dt.timedelta(days=2))]
+    stats = {}
+    for r in rows:
+        if r[1] is None:
+            continue
+        s = stats.setdefault((r[3].date(), r[1]), [set(), 0, 0])
+        s[0].add(r[0])
+        s[1] += r[2] == "view"
+        s[2] += r[2] == "like"
+    expected = []
+    for day in {d for d, _ in stats}:
+        posts = sorted(((p, s) for (d, p), s in stats.items() if d == day), key=lambda x: (-x[1][1], -x[1][2], x[0]))
+        for rank, (post, (users, views, likes)) in enumerate(posts[:3], start=1):
+            expected.append((day, rank, post, views, likes, likes / views if views else None, len(users)))
+    result = top_posts_daily(feed_frame(spark, rows), 3)
+    assert_same_rows([tuple(r) for r in result.collect()], expected)
+    last = [r.post_id for r in result.where("event_date = DATE'2025-01-03'").orderBy("rank").collect()]
+    assert last == [8, 9]

@@ -33,7 +33,7 @@ RANGE_JOBS = [
     "activity_cube_range", "feed_kpi_by_segment_daily", "feed_kpi_by_country_source_daily",
     "feed_kpi_week_ago_change", "app_kpi_daily", "source_share_daily", "app_kpi_monthly",
     "senders_without_feed_daily", "cube_history_reconcile", "activity_cube_backfill",
-    "ctr_by_post_daily",
+    "ctr_by_post_daily", "top_posts_daily",
 ]
 WHOLE_TABLE_JOBS = [
     "feed_kpi_weekly", "message_kpi_daily", "app_dau_daily", "feed_messenger_overlap_daily",
