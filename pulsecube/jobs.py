@@ -415,7 +415,7 @@ def feed_actions_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 def feed_kpi_streaming(spark: SparkSession, folder: str) -> DataFrame:
     """Per-day feed KPIs maintained from the feed table read as a stream."""
     stream = incremental.feed_kpi_stream(tables.table_path(folder, FEED), run_folder(spark, "feed_kpi_streaming"))
-    incremental.run_until_caught_up(spark, stream)
+    incremental.run_until_caught_up(spark, stream, compact_after=incremental.COMPACT_AFTER_BATCHES)
     return incremental.feed_kpi_current(spark, stream)
 
 
@@ -424,7 +424,7 @@ def message_kpi_streaming(spark: SparkSession, folder: str) -> DataFrame:
     stream = incremental.message_kpi_stream(
         tables.table_path(folder, MESSAGES), run_folder(spark, "message_kpi_streaming")
     )
-    incremental.run_until_caught_up(spark, stream)
+    incremental.run_until_caught_up(spark, stream, compact_after=incremental.COMPACT_AFTER_BATCHES)
     return incremental.message_kpi_current(spark, stream)
 
 
@@ -435,7 +435,7 @@ def activity_cube_streaming(spark: SparkSession, folder: str) -> DataFrame:
         tables.table_path(folder, MESSAGES),
         run_folder(spark, "activity_cube_streaming"),
     )
-    incremental.run_until_caught_up(spark, *streams)
+    incremental.run_until_caught_up(spark, *streams, compact_after=incremental.COMPACT_AFTER_BATCHES)
     return incremental.activity_cube_current(spark, streams)
 
 
@@ -446,5 +446,5 @@ def app_user_daily_streaming(spark: SparkSession, folder: str) -> DataFrame:
         tables.table_path(folder, MESSAGES),
         run_folder(spark, "app_user_daily_streaming"),
     )
-    incremental.run_until_caught_up(spark, *streams)
+    incremental.run_until_caught_up(spark, *streams, compact_after=incremental.COMPACT_AFTER_BATCHES)
     return incremental.app_user_daily_current(spark, streams)

@@ -13,6 +13,12 @@ been seen still belongs to its own day, and the figures of that day change
 when it arrives. The final figures are an ordinary batch aggregation over all
 partial aggregates, re-aggregated per key, so reading them is as cheap as the
 partials are small.
+
+A long-running stream leaves one folder per batch. ``compact`` merges the
+finished batches into a snapshot folder named after the last batch it holds;
+reads then take the newest finished snapshot and only the batch folders after
+it, so neither the listing nor the re-aggregation grows with the number of
+batches already merged. Batch folders are never deleted by the library.
 """
 
 from __future__ import annotations
@@ -39,7 +45,11 @@ from pulsecube.operators.cube import stack_slices
 from pulsecube.operators.messenger import message_kpi_from_pairs, message_pairs
 from pulsecube.schemas import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA
 from pulsecube.sources.tables import reject_unusable
-from pulsecube.sources.workspace import is_directory
+from pulsecube.sources.workspace import child_names, is_directory, path_exists
+
+
+# Batches a stream may leave unmerged before the streaming jobs compact it.
+COMPACT_AFTER_BATCHES = 100
 
 
 @dataclass(frozen=True)
@@ -57,6 +67,8 @@ class PartialAggregate:
     reduce: Callable[[DataFrame], DataFrame]
     folder: str
     max_files_per_trigger: int | None = None
+    # Summed columns of the partial aggregates; every other column is a key.
+    measures: tuple[str, ...] = ()
 
     @property
     def parts(self) -> str:
@@ -66,6 +78,10 @@ class PartialAggregate:
     def checkpoint(self) -> str:
         return f"{self.folder}/checkpoint"
 
+    @property
+    def snapshots(self) -> str:
+        return f"{self.folder}/snapshots"
+
     def part_schema(self, spark: SparkSession) -> T.StructType:
         empty = spark.createDataFrame([], self.schema)
         return self.reduce(reject_unusable(empty)).schema
@@ -94,19 +110,93 @@ class PartialAggregate:
         )
         return writer.start()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All partial aggregates written so far (without the batch id)."""
+    def _latest_snapshot(self, spark: SparkSession) -> int | None:
+        """Last batch id held by the newest finished snapshot."""
+        held = [
+            int(name.split("=", 1)[1])
+            for name in child_names(spark, self.snapshots)
+            if name.startswith("through=")
+        ]
+        for batch in sorted(held, reverse=True):
+            if path_exists(spark, f"{self.snapshots}/through={batch}/_SUCCESS"):
+                return batch
+        return None
+
+    def _finished_batches(self, spark: SparkSession, after: int | None) -> list[int]:
+        """Ids of the batches after ``after`` whose output is completely written."""
+        ids = sorted(
+            int(name.split("=", 1)[1])
+            for name in child_names(spark, self.parts)
+            if name.startswith("batch_id=")
+        )
+        return [
+            b for b in ids
+            if (after is None or b > after) and path_exists(spark, f"{self.parts}/batch_id={b}/_SUCCESS")
+        ]
+
+    def _partials(self, spark: SparkSession, through: int | None, batches: list[int]) -> DataFrame:
         schema = self.part_schema(spark)
-        return spark.read.schema(schema).parquet(self.parts).select(*schema.names)
+        frames = []
+        if through is not None:
+            frames.append(spark.read.schema(schema).parquet(f"{self.snapshots}/through={through}"))
+        if batches:
+            paths = [f"{self.parts}/batch_id={b}" for b in batches]
+            frames.append(spark.read.schema(schema).parquet(*paths))
+        if not frames:
+            return spark.createDataFrame([], schema)
+        out = frames[0]
+        for frame in frames[1:]:
+            out = out.unionByName(frame)
+        return out.select(*schema.names)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All partial aggregates written so far: the newest snapshot and the batches after it."""
+        through = self._latest_snapshot(spark)
+        return self._partials(spark, through, self._finished_batches(spark, through))
+
+    def pending_batches(self, spark: SparkSession) -> int:
+        """Number of finished batches not yet merged into a snapshot."""
+        return len(self._finished_batches(spark, self._latest_snapshot(spark)))
+
+    def compact(self, spark: SparkSession) -> int | None:
+        """Merge the newest snapshot and the finished batches after it into a new snapshot.
+
+        Returns the last batch id the newest snapshot holds. A batch that is
+        replayed after a failure rewrites the same rows into its own folder,
+        which reads skip once a snapshot holds it, so nothing is counted twice.
+        """
+        if not self.measures:
+            raise ValueError("compaction needs the summed columns of the partial aggregates")
+        through = self._latest_snapshot(spark)
+        batches = self._finished_batches(spark, through)
+        if not batches:
+            return through
+        partials = self._partials(spark, through, batches)
+        keys = [c for c in partials.columns if c not in self.measures]
+        merged = partials.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in self.measures])
+        merged.select(*partials.columns).write.mode("overwrite").parquet(
+            f"{self.snapshots}/through={batches[-1]}"
+        )
+        return batches[-1]
 
 
-def run_until_caught_up(spark: SparkSession, *streams: PartialAggregate) -> None:
-    """Process everything currently available in the given streams, then stop."""
+def run_until_caught_up(
+    spark: SparkSession, *streams: PartialAggregate, compact_after: int | None = None
+) -> None:
+    """Process everything currently available in the given streams, then stop.
+
+    With ``compact_after``, a stream with at least that many finished batches
+    not yet in a snapshot is compacted once it has stopped.
+    """
     queries = [s.start(spark, available_now=True) for s in streams]
     for q in queries:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
+    if compact_after is not None:
+        for stream in streams:
+            if stream.pending_batches(spark) >= compact_after:
+                stream.compact(spark)
 
 
 # Feed KPIs ----------------------------------------------------------------
@@ -120,7 +210,9 @@ def _feed_user_partials(batch: DataFrame) -> DataFrame:
 
 def feed_kpi_stream(source: str, folder: str, max_files_per_trigger: int | None = None) -> PartialAggregate:
     """Feed events reduced to views and likes per day and user."""
-    return PartialAggregate(source, FEED_ACTIONS_SCHEMA, _feed_user_partials, folder, max_files_per_trigger)
+    return PartialAggregate(
+        source, FEED_ACTIONS_SCHEMA, _feed_user_partials, folder, max_files_per_trigger, ("views", "likes")
+    )
 
 
 def feed_kpi_current(spark: SparkSession, stream: PartialAggregate) -> DataFrame:
@@ -138,7 +230,7 @@ def feed_kpi_current(spark: SparkSession, stream: PartialAggregate) -> DataFrame
 
 def message_kpi_stream(source: str, folder: str, max_files_per_trigger: int | None = None) -> PartialAggregate:
     """Message events reduced to message counts per day, sender and receiver."""
-    return PartialAggregate(source, MESSAGE_ACTIONS_SCHEMA, message_pairs, folder, max_files_per_trigger)
+    return PartialAggregate(source, MESSAGE_ACTIONS_SCHEMA, message_pairs, folder, max_files_per_trigger, ("n",))
 
 
 def message_kpi_current(spark: SparkSession, stream: PartialAggregate) -> DataFrame:
@@ -165,9 +257,9 @@ def activity_cube_stream(
     """Both event streams reduced to partner-level activity per day and user segment."""
     return (
         PartialAggregate(feed_source, FEED_ACTIONS_SCHEMA, _feed_partner_partials, f"{folder}/feed",
-                         max_files_per_trigger),
+                         max_files_per_trigger, CONTRIBUTION_MEASURES),
         PartialAggregate(message_source, MESSAGE_ACTIONS_SCHEMA, _message_partner_partials,
-                         f"{folder}/messages", max_files_per_trigger),
+                         f"{folder}/messages", max_files_per_trigger, CONTRIBUTION_MEASURES),
     )
 
 
@@ -194,9 +286,9 @@ def app_user_daily_stream(
     """Feed groups and message groups of the app report, reduced batch by batch."""
     return (
         PartialAggregate(feed_source, FEED_ACTIONS_SCHEMA, _feed_group_partials, f"{folder}/feed",
-                         max_files_per_trigger),
+                         max_files_per_trigger, ("views", "likes")),
         PartialAggregate(message_source, MESSAGE_ACTIONS_SCHEMA, message_groups, f"{folder}/messages",
-                         max_files_per_trigger),
+                         max_files_per_trigger, ("messages",)),
     )
 
 

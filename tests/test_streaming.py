@@ -86,3 +86,43 @@ def test_activity_cube_and_report_rows_streams(spark, arriving):
         _rows(incremental.app_user_daily_current(spark, rows_streams)),
         _rows(app_user_rows(feed, messages, None, None)),
     )
+
+
+def test_compaction_keeps_totals_through_new_batches_and_replay(spark, arriving):
+    src, later, scratch = arriving
+    stream = incremental.feed_kpi_stream(src["feed"], f"{scratch}/feed_compact", max_files_per_trigger=1)
+    incremental.run_until_caught_up(spark, stream)
+    assert stream.pending_batches(spark) >= 2
+    through = stream.compact(spark)
+    assert stream.pending_batches(spark) == 0
+    assert stream.compact(spark) == through
+
+    _write_parts(later["feed"], src["feed"], 2, 4)
+    incremental.run_until_caught_up(spark, stream, compact_after=1)
+    assert stream.pending_batches(spark) == 0
+    second = stream._latest_snapshot(spark)
+    assert second > through
+    # Pretend the last batch crashed after its output was written and merged
+    # but before its commit: the replay rewrites a batch the snapshot holds.
+    _drop_last_commit(stream.checkpoint)
+    incremental.run_until_caught_up(spark, stream)
+    assert stream.pending_batches(spark) == 0
+
+    feed = read_feed_actions(spark, src["feed"])
+    assert_same_rows(_rows(incremental.feed_kpi_current(spark, stream)), _rows(feed_kpi_daily(feed)))
+
+
+def test_compaction_of_cube_partials(spark, arriving):
+    src, later, scratch = arriving
+    streams = incremental.activity_cube_stream(src["feed"], src["messages"], f"{scratch}/cube_compact", 1)
+    incremental.run_until_caught_up(spark, *streams, compact_after=1)
+    _write_parts(later["feed"], src["feed"], 2, 5)
+    incremental.run_until_caught_up(spark, *streams)
+    assert streams[0].pending_batches(spark) >= 1
+
+    feed = read_feed_actions(spark, src["feed"])
+    messages = read_message_actions(spark, src["messages"])
+    assert_same_rows(
+        _rows(incremental.activity_cube_current(spark, streams)),
+        _rows(activity_cube_range(feed, messages, None, None)),
+    )
