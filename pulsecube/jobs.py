@@ -369,6 +369,11 @@ def user_retention_daily(spark: SparkSession, folder: str) -> DataFrame:
     return audience.user_retention_daily(_feed(spark, folder))
 
 
+def active_users_rolling_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, users active that day, in the last 7 and in the last 30 days, and stickiness."""
+    return audience.active_users_rolling_daily(_feed(spark, folder), _messages(spark, folder))
+
+
 def feed_messenger_overlap_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily users of only the feed, only the messenger, or both."""
     return audience.feed_messenger_overlap_daily(_feed(spark, folder), _messages(spark, folder))

@@ -111,3 +111,48 @@ def user_retention_daily(feed: DataFrame, horizons: tuple[int, ...] = RETENTION_
         observed = F.date_add("event_date", k) <= last_day
         columns.append(F.when(observed, safe_ratio(f"returned_{k}", "users")).alias(f"retention_{k}d"))
     return daily.select(*columns)
+
+
+def active_users_rolling_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per day with activity: users active that day, in the 7 and in the 30 days ending that day.
+
+    Active means a feed row or a sent message, as in ``app_dau_daily``.
+    Stickiness is DAU over MAU. WAU (MAU) is null while its 7-day (30-day)
+    window starts before the first day with activity, where it would
+    undercount.
+
+    Each user's active days are reduced to one row per day; a window over the
+    user's days (at most one row per day, so no user's rows grow with the
+    table) finds the next active day. An active day then covers the following
+    days up to the next active day, at most 29 days on, and each covered day
+    gets one row with its distance from the latest active day. Every (day,
+    user) pair of the rolling windows is thus counted once, and a user active
+    every day yields one row per day instead of one per day and window day.
+    """
+    days = _user_days(feed, messages).select("event_date", "user_id")
+    following = F.lead("event_date").over(Window.partitionBy("user_id").orderBy("event_date"))
+    last_covered = F.least(
+        F.date_add("event_date", 29),
+        F.coalesce(F.date_sub(following, 1), F.date_add("event_date", 29)),
+    )
+    covered = days.withColumn("last_covered", last_covered).select(
+        F.explode(F.sequence(F.lit(0), F.datediff("last_covered", "event_date"))).alias("since"),
+        "event_date",
+    )
+    per_day = covered.groupBy(F.date_add("event_date", F.col("since")).alias("event_date")).agg(
+        F.count_if(F.col("since") == 0).alias("dau"),
+        F.count_if(F.col("since") < 7).alias("wau"),
+        F.count(F.lit(1)).alias("mau"),
+    ).where(F.col("dau") > 0)
+    # One row per day with activity, so the whole-table window is small.
+    first = F.min("event_date").over(Window.partitionBy())
+    per_day = per_day.withColumn("first_day", first)
+    wau = F.when(F.date_sub("event_date", 6) >= F.col("first_day"), F.col("wau"))
+    mau = F.when(F.date_sub("event_date", 29) >= F.col("first_day"), F.col("mau"))
+    return per_day.select(
+        "event_date",
+        "dau",
+        wau.alias("wau"),
+        mau.alias("mau"),
+        safe_ratio(F.col("dau"), mau).alias("stickiness"),
+    )

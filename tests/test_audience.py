@@ -112,3 +112,34 @@ def test_top_posts_daily_ties_and_brute_force(spark):
     assert_same_rows([tuple(r) for r in result.collect()], expected)
     last = [r.post_id for r in result.where("event_date = DATE'2025-01-03'").orderBy("rank").collect()]
     assert last == [8, 9]
+
+
+def test_active_users_rolling_brute_force(spark):
+    from pulsecube.operators.audience import active_users_rolling_daily
+    from tests.helpers import message_frame
+
+    rng = random.Random(3)
+    feed_rows = [
+        _row(rng.randrange(25), 1, "view", D0 + dt.timedelta(days=rng.randrange(70)))
+        for _ in range(250)
+    ]
+    # a user back after a 40-day gap, and a repeated row
+    feed_rows += [_row(99, 1, "view", D0 + dt.timedelta(days=2)), _row(99, 1, "view", D0 + dt.timedelta(days=42))]
+    feed_rows += [feed_rows[0]]
+    msg_rows = [
+        (rng.randrange(20, 40), rng.randrange(40), dt.datetime.combine(D0 + dt.timedelta(days=rng.randrange(70)), dt.time(8)),
+         0, 20, "Android", "Russia", "organic")
+        for _ in range(80)
+    ]
+    active = {(r[0], r[3].date()) for r in feed_rows} | {(r[0], r[2].date()) for r in msg_rows}
+    first = min(d for _, d in active)
+    expected = []
+    for day in sorted({d for _, d in active}):
+        def users(width):
+            return len({u for u, d in active if day - dt.timedelta(days=width - 1) <= d <= day})
+        dau, wau, mau = users(1), users(7), users(30)
+        wau = wau if day - dt.timedelta(days=6) >= first else None
+        mau = mau if day - dt.timedelta(days=29) >= first else None
+        expected.append((day, dau, wau, mau, dau / mau if mau else None))
+    result = active_users_rolling_daily(feed_frame(spark, feed_rows), message_frame(spark, msg_rows))
+    assert_same_rows([tuple(r) for r in result.collect()], expected)
