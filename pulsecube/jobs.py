@@ -374,6 +374,11 @@ def active_users_rolling_daily(spark: SparkSession, folder: str) -> DataFrame:
     return audience.active_users_rolling_daily(_feed(spark, folder), _messages(spark, folder))
 
 
+def new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, active users, first-time users and returning users."""
+    return audience.new_users_daily(_feed(spark, folder), _messages(spark, folder))
+
+
 def feed_messenger_overlap_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily users of only the feed, only the messenger, or both."""
     return audience.feed_messenger_overlap_daily(_feed(spark, folder), _messages(spark, folder))

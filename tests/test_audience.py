@@ -143,3 +143,25 @@ def test_active_users_rolling_brute_force(spark):
         expected.append((day, dau, wau, mau, dau / mau if mau else None))
     result = active_users_rolling_daily(feed_frame(spark, feed_rows), message_frame(spark, msg_rows))
     assert_same_rows([tuple(r) for r in result.collect()], expected)
+
+
+def test_new_users_daily_brute_force(spark):
+    from pulsecube.operators.audience import new_users_daily
+    from tests.helpers import message_frame
+
+    rng = random.Random(9)
+    feed_rows = [_row(rng.randrange(30), 1, "view", D0 + dt.timedelta(days=rng.randrange(10))) for _ in range(120)]
+    feed_rows += feed_rows[:3]
+    # user 77 only sends messages; first seen on day 4
+    msg_rows = [(77, 1, dt.datetime.combine(D0 + dt.timedelta(days=d), dt.time(9)), 1, 30, "iOS", "Russia", "ads") for d in (4, 6)]
+    active = {(r[0], r[3].date()) for r in feed_rows} | {(r[0], r[2].date()) for r in msg_rows}
+    firsts = {}
+    for u, d in active:
+        firsts[u] = min(firsts.get(u, d), d)
+    expected = []
+    for day in sorted({d for _, d in active}):
+        users = {u for u, d in active if d == day}
+        new = sum(firsts[u] == day for u in users)
+        expected.append((day, len(users), new, len(users) - new, new / len(users)))
+    result = new_users_daily(feed_frame(spark, feed_rows), message_frame(spark, msg_rows))
+    assert_same_rows([tuple(r) for r in result.collect()], expected)

@@ -39,7 +39,7 @@ WHOLE_TABLE_JOBS = [
     "feed_kpi_weekly", "message_kpi_daily", "app_dau_daily", "feed_messenger_overlap_daily",
     "feed_actions_validation", "message_actions_validation", "event_repeats_daily",
     "cube_history_dedupe", "cube_history_load_audit", "cube_history_missing_days",
-    "user_retention_daily", "active_users_rolling_daily",
+    "user_retention_daily", "active_users_rolling_daily", "new_users_daily",
 ]
 SQL_NAME = {"activity_cube_range": "activity_cube_range"}
 
