@@ -96,6 +96,13 @@ def test_compaction_keeps_totals_through_new_batches_and_replay(spark, arriving)
     through = stream.compact(spark)
     assert stream.pending_batches(spark) == 0
     assert stream.compact(spark) == through
+    # A compaction that stopped before its commit leaves a folder without a
+    # success marker; reads and later compactions must not use it.
+    unfinished = f"{stream.snapshots}/through=999999"
+    os.makedirs(unfinished)
+    with open(f"{unfinished}/part-00000.parquet", "wb") as out:
+        out.write(b"not parquet")
+    assert stream._latest_snapshot(spark) == through
 
     _write_parts(later["feed"], src["feed"], 2, 4)
     incremental.run_until_caught_up(spark, stream, compact_after=1)
