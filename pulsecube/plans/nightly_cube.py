@@ -24,6 +24,7 @@ from pulsecube.operators.cube import activity_cube, daily_activity_cube
 from pulsecube.schemas import SUMMARY_COLUMNS, SUMMARY_TABLE_SCHEMA
 from pulsecube.sources.summary_table import (
     append_days,
+    latest_loaded_day,
     overwrite_days,
     read_summary_table,
     replace_days,
@@ -78,7 +79,7 @@ def backfill(
 
 
 def _latest_loaded_day(spark: SparkSession, table: str) -> dt.date | None:
-    return read_summary_table(spark, table).agg(F.max("event_date")).first()[0]
+    return latest_loaded_day(spark, table)
 
 
 def _earliest_event_day(feed: DataFrame, messages: DataFrame) -> dt.date | None:

@@ -3,6 +3,7 @@
 from pulsecube.sources.summary_table import (
     append_days,
     create_summary_table,
+    latest_loaded_day,
     read_summary_table,
     overwrite_days,
     replace_days,
@@ -25,6 +26,7 @@ __all__ = [
     "read_events",
     "read_feed_actions",
     "read_message_actions",
+    "latest_loaded_day",
     "read_summary_table",
     "read_tsv_with_names",
     "reject_unusable",

@@ -82,6 +82,21 @@ def _stored_days(spark: SparkSession, table: str) -> set[dt.date]:
     return days
 
 
+def latest_loaded_day(spark: SparkSession, table: str) -> dt.date | None:
+    """The latest day that holds rows, or None for an empty table.
+
+    Day partitions come from the catalog and are checked newest first with a
+    read pruned to that day, so the cost does not grow with the number of
+    days stored. A day emptied by a replace keeps its partition without rows
+    and is passed over.
+    """
+    stored = read_summary_table(spark, table)
+    for day in sorted(_stored_days(spark, table), reverse=True):
+        if not stored.where(F.col("event_date") == F.lit(day)).isEmpty():
+            return day
+    return None
+
+
 def overwrite_days(spark: SparkSession, staged: DataFrame, table: str) -> None:
     """Replace every day present in ``staged`` with its rows; other days stay as they are.
 

@@ -10,6 +10,7 @@ from pulsecube.schemas import SUMMARY_COLUMNS, SUMMARY_TABLE_SCHEMA
 from pulsecube.sources.summary_table import (
     append_days,
     create_summary_table,
+    latest_loaded_day,
     read_summary_table,
     replace_days,
 )
@@ -96,3 +97,16 @@ def test_catch_up_resumes_without_duplicates(spark, sf001, scratch):
     assert_same_rows(_rows(loaded), _rows(expected))
     rerun = nightly_cube.catch_up(spark, feed, messages, table, dt.date(2024, 12, 25), f"{scratch}/c3")
     assert rerun.count() == 0
+
+
+def test_latest_loaded_day_passes_over_emptied_days(spark, sf001, scratch):
+    _, _, history = _inputs(spark, sf001)
+    table = _table(spark, scratch, "summary_latest", history)
+    stored = read_summary_table(spark, table)
+    days = sorted(r.event_date for r in stored.select("event_date").distinct().collect())
+    assert latest_loaded_day(spark, table) == days[-1]
+    empty = spark.createDataFrame([], SUMMARY_TABLE_SCHEMA)
+    replace_days(spark, empty, table, days[-1], days[-1], f"{scratch}/stage")
+    assert latest_loaded_day(spark, table) == days[-2]
+    create_summary_table(spark, "summary_none", f"{scratch}/summary_none")
+    assert latest_loaded_day(spark, "summary_none") is None
