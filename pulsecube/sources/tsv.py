@@ -8,6 +8,10 @@ inferred one, so a round trip returns every value unchanged: nulls stay
 distinct from empty strings, and spaces, case, long values and Unicode forms
 are kept.
 
+The writer puts the header line alone in the first file of the export
+folder; the reader drops a line equal to the header only in the first file,
+so a data row that reads like the header survives the round trip.
+
 Both directions are plain Spark jobs (``write.text`` / ``read.text`` with
 string functions), so exports of any size are written and read in parallel.
 """
@@ -18,6 +22,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsecube.sources.workspace import child_names
+
 NULL_TOKEN = "\\N"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 # Characters escaped inside values, with their two-character escapes; the
@@ -59,17 +65,30 @@ def _field(name: str, dtype: T.DataType) -> Column:
 def write_tsv_with_names(df: DataFrame, path: str) -> None:
     """Write ``df`` as tab-separated text with one header line at the start."""
     spark = df.sparkSession
-    header = spark.createDataFrame([("\t".join(df.columns),)], "value string")
+    # One partition, so the header is alone in the first file of the folder.
+    header = spark.range(1, numPartitions=1).select(F.lit("\t".join(df.columns)).alias("value"))
     lines = df.select(
         F.concat_ws("\t", *[_field(f.name, f.dataType) for f in df.schema.fields]).alias("value")
     )
     header.unionByName(lines).write.mode("errorifexists").text(path)
 
 
+def _first_file_name(spark: SparkSession, path: str) -> str:
+    """Name of the first data file (by name) of a folder, or of the file ``path`` itself."""
+    names = sorted(n for n in child_names(spark, path) if not n.startswith(("_", ".")))
+    if names:
+        return names[0]
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
 def read_tsv_with_names(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read tab-separated text with a header line, applying the declared ``schema``."""
     header = "\t".join(schema.names)
-    lines = spark.read.schema("value string").text(path).where(F.col("value") != F.lit(header))
+    first = _first_file_name(spark, path)
+    # Only the first file starts with the header; a data line that happens to
+    # equal it in any other file is kept.
+    is_header = (F.col("value") == F.lit(header)) & (F.col("_metadata.file_name") == F.lit(first))
+    lines = spark.read.schema("value string").text(path).where(~is_header)
     fields = F.split(F.col("value"), "\t", -1)
     columns = []
     for i, f in enumerate(schema.fields):

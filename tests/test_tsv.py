@@ -39,3 +39,14 @@ def test_table_round_trip(spark, odd_dir, scratch):
     write_tsv_with_names(feed, path)
     back = read_tsv_with_names(spark, path, FEED_ACTIONS_SCHEMA)
     assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
+
+
+def test_row_equal_to_header_is_kept(spark, scratch):
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
+    rows = [("name", "value"), ("a", "b"), ("name", "value"), (None, "")]
+    path = f"{scratch}/strings.tsv"
+    write_tsv_with_names(spark.createDataFrame(rows, schema).repartition(2), path)
+    back = read_tsv_with_names(spark, path, schema)
+    assert_same_rows([tuple(r) for r in back.collect()], rows)
