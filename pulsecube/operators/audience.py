@@ -77,19 +77,21 @@ RETENTION_HORIZONS = (1, 7, 30)
 def user_retention_daily(feed: DataFrame, horizons: tuple[int, ...] = RETENTION_HORIZONS) -> DataFrame:
     """Per day: feed users of that day and how many are active again ``k`` days later.
 
-    A user is active on a day with any feed row. Each row is copied to the
-    days ``0`` and ``k`` before its own day, tagged with the offset, and the
-    copies are aggregated once per (day, user): offset 0 marks a cohort
-    member and offset ``k`` a return after ``k`` days. This replaces a
-    self-join of users' active days, which would pair every two days of a
-    user, with one aggregation that combines repeats on the map side. Counts
+    A user is active on a day with any feed row. The rows are first reduced
+    to one per (day, user), so the raw table passes through one map-side
+    aggregation only. Each active day is then copied to the days ``0`` and
+    ``k`` before it, tagged with the offset, and the copies are aggregated
+    once per (day, user): offset 0 marks a cohort member and offset ``k`` a
+    return after ``k`` days. This replaces a self-join of users' active days,
+    which would pair every two days of a user, with aggregations. Counts
     for a horizon that reaches past the latest feed day are null, since the
     return cannot be observed yet; the shares are the counts over ``users``.
     """
     offsets = (0, *horizons)
-    tagged = feed.select(
+    active = feed.select(day_of("time").alias("day"), "user_id").distinct()
+    tagged = active.select(
         "user_id",
-        day_of("time").alias("day"),
+        "day",
         F.explode(F.array(*[F.lit(k) for k in offsets])).alias("offset"),
     )
     per_user = tagged.groupBy(F.date_sub("day", F.col("offset")).alias("event_date"), "user_id").agg(
