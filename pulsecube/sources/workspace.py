@@ -8,7 +8,6 @@ runs never share files.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,20 +16,12 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder.
-
-    On a cluster the session must name it. A single-machine session
-    (``local[...]`` master) without one gets a fresh scratch folder, which is
-    then recorded in the session so later runs share it.
-    """
+    """The folder named by ``spark.checkpoint.dir``; an error if the session names none."""
     folder = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not folder:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(
-                f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by all executors"
-            )
-        folder = tempfile.mkdtemp(prefix="pulsecube-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, folder)
+        raise RuntimeError(
+            f"{CHECKPOINT_DIR_KEY} is not set; point it at a folder shared by all executors"
+        )
     return folder.rstrip("/")
 
 
