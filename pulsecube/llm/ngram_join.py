@@ -11,10 +11,11 @@ All n-grams get one global order, rare ones first. By that order
 * every set is cut into fragments at the same places. Fragments meet only
   fragments of the same range; their partial overlaps are summed per pair.
 
-Copies with equal sets count as one node. Inside the list of documents that
-share a first n-gram, all are compared with one of them first. Only documents
-that this leaves in different components are compared with each other, so a
-large group of near copies costs about one comparison per member, and no link
+Copies with equal sets count as one node. Among the documents that share a
+first n-gram, all are compared with a few leaders first, and those still apart
+with some more. Then all candidates that this leaves in different components
+are compared with each other, so a
+large group of near copies costs a few comparisons per member, and no link
 between components is missed.
 
 Null texts and texts without words have no n-grams and are linked with
@@ -39,7 +40,8 @@ from pulsecube.llm.staging import staged, table
 WORDS = 5
 COUNTERS = 1 << 22
 COUNTER_SLICES = 64
-FRAGMENTS = 8
+FRAGMENTS = 4
+LEADERS = (8, 16)
 NODE_BITS = 1 << 26
 
 _LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
@@ -179,12 +181,37 @@ def _pairs(candidates: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _links(pairs: DataFrame, docs: DataFrame, order) -> DataFrame:
-    """The pairs that reach the threshold, by overlaps counted per fragment and summed."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node"))
-    slot = F.pmod("node", F.lit(NODE_BITS))
+def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
+    """The lists that still span components: gram, members, a, its root and the list's most common root."""
+    root = F.col("a.node") if roots is None else F.coalesce("root", "a.node")
+    rows = lists if roots is None else lists.join(roots, F.col("a.node") == F.col("node"), "left")
+    rows = rows.select("gram", "members", "a", root.alias("root"))
+    spans = rows.groupBy("gram").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
+    return staged(rows.join(spans.where("low <> high").select("gram", "main"), "gram"), "ngram-rooted")
+
+
+def _with_leaders(rooted: DataFrame, leaders: int, turn: int) -> DataFrame:
+    """Sets outside the main component of the longest list they are in, paired with some members of it."""
+    longest = (
+        rooted.where("root <> main").groupBy("a.node").agg(F.max(F.struct("members", "gram", "a")).alias("of"))
+        .select("of.gram", "of.a")
+    )
+    order = Window.partitionBy("gram").orderBy(F.col("root") != F.col("main"), F.xxhash64("a.node", F.lit(turn)))
+    leading = rooted.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= leaders)
+    similar = 5 * F.least("a.n", "b.n") >= 4 * F.greatest("a.n", "b.n")
+    return _pairs(
+        longest.join(leading.select("gram", F.col("a").alias("b")), "gram")
+        .where(F.col("a.node") != F.col("b.node")).where(similar))
+
+
+def _fragments(lists: DataFrame, docs: DataFrame, order) -> DataFrame:
+    """The fragments of all sets in ``lists``: node, fragment and grams.
+
+    A bitmap of fixed size keeps most other sets from being cut.
+    """
+    slot = F.pmod("a.node", F.lit(NODE_BITS))
     bits = np.zeros((NODE_BITS >> 15, 4096), np.uint8)
-    marked = wanted.groupBy(F.shiftright(slot, 15).alias("at")).agg(
+    marked = lists.groupBy(F.shiftright(slot, 15).alias("at")).agg(
         F.bitmap_construct_agg(slot.bitwiseAND(32767)).alias("bits"))
     for row in marked.toLocalIterator():
         bits[row["at"]] = np.frombuffer(row["bits"], np.uint8)
@@ -206,9 +233,13 @@ def _links(pairs: DataFrame, docs: DataFrame, order) -> DataFrame:
                 rows += [(node, fragment, part) for fragment, part in enumerate(parts) if len(part)]
             yield pd.DataFrame(rows, columns=["node", "fragment", "grams"])
 
-    fragments = staged(
+    return staged(
         docs.select("text").mapInPandas(cut, "node long, fragment int, grams array<long>")
         .dropDuplicates(["node", "fragment"]), "ngram-fragments")
+
+
+def _links(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
+    """The pairs that reach the threshold, by overlaps counted per fragment and summed."""
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("of_a"))
     right = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("of_b"))
     overlaps = (
@@ -226,27 +257,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     order = docs.sparkSession.sparkContext.broadcast(_global_order(described))
 
     sharing = Window.partitionBy("gram")
-    entry = F.struct("node", "n", "place")
     lists = staged(
-        _first_ngrams(docs, order).select("gram", entry.alias("a"))
-        .withColumn("b", F.min("a").over(sharing)).withColumn("last", F.max("a").over(sharing))
-        .where("b.node <> last.node").drop("last"),
+        _first_ngrams(docs, order).select("gram", F.struct("node", "n", "place").alias("a"))
+        .withColumn("low", F.min("a").over(sharing)).withColumn("high", F.max("a").over(sharing))
+        .withColumn("members", F.count(F.lit(1)).over(sharing))
+        .where("low.node <> high.node").drop("low", "high"),
         "ngram-lists",
     )
-    pairs = staged(_pairs(lists.where("a.node <> b.node").where(_may_link("a", "b"))), "ngram-pairs")
-    links = _links(pairs, docs, order)
-    roots = components(links)
-
-    rooted = lists.join(roots, F.col("a.node") == F.col("node"), "left").select(
-        "gram", "a", F.col("b.node").alias("compared"), F.coalesce("root", "a.node").alias("root"))
-    mixed = rooted.groupBy("gram").agg(
-        F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-    rooted = staged(rooted.join(mixed.select("gram", "main"), "gram").where("a.node <> compared"), "ngram-rest")
+    fragments = _fragments(lists, docs, order)
+    links, roots = None, None
+    for turn, leaders in enumerate(LEADERS):
+        pairs = staged(_with_leaders(_rooted(lists, roots), leaders, turn), "ngram-pairs")
+        found = _links(pairs, fragments)
+        links = found if links is None else links.union(found)
+        roots = components(links)
+    rooted = _rooted(lists, roots)
     apart = rooted.where("root <> main").select("gram", "a", F.col("root").alias("root_a")).join(
         rooted.select("gram", F.col("a").alias("b"), F.col("root").alias("root_b")), "gram")
     rest = staged(_pairs(apart.where("root_a <> root_b").where(_may_link("a", "b"))), "ngram-pairs")
-    if not rest.isEmpty():
-        roots = components(links.union(_links(rest, docs, order)))
+    roots = components(links.union(_links(rest, fragments)))
 
     grouped = sets.where("n > 0").join(roots, "node", "left").select(
         "doc_id", "n", "node", F.coalesce("root", "node").alias("root"))
