@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -44,6 +44,7 @@ HINTS = {
 }
 _HINT_OF = {word: at for at, words in enumerate(HINTS.values()) for word in words.split()}
 MAIN_TEXT = "data-main-text"
+PAGES_AT_ONCE = 200
 
 
 def node_features(tree: BlockTree) -> np.ndarray:
@@ -128,13 +129,15 @@ def decode(parents: list[int], probability: np.ndarray) -> np.ndarray:
     return keep
 
 
-def main_text(html: str | None, forest: Forest) -> str:
-    """The kept text blocks in page order, with an empty line between them."""
-    tree = BlockTree(html)
-    if not tree.blocks:
-        return ""
-    keep = decode(tree.parents, forest.probability(node_features(tree)))
-    return "\n\n".join(text for node, text, _ in tree.blocks if keep[node])
+def main_texts(pages: Iterable[str | None], forest: Forest) -> list[str]:
+    """For each page its kept text blocks in page order, with an empty line between them."""
+    trees = [BlockTree(html) for html in pages]
+    if not trees:
+        return []
+    ends = np.cumsum([len(tree.tags) for tree in trees])
+    chances = np.split(forest.probability(np.concatenate([node_features(tree) for tree in trees])), ends[:-1])
+    kept = [decode(tree.parents, chance) for tree, chance in zip(trees, chances)]
+    return ["\n\n".join(text for node, text, _ in tree.blocks if keep[node]) for tree, keep in zip(trees, kept)]
 
 
 def composed_page(rng: random.Random) -> str:
@@ -226,8 +229,10 @@ def extracted(pages: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [main_text(html, forest.value) for html in batch["html"]]
-            yield batch[["page_id", "url"]].assign(text=texts, n_chars=[len(text) for text in texts])
+            for start in range(0, len(batch), PAGES_AT_ONCE):
+                part = batch[start:start + PAGES_AT_ONCE]
+                texts = main_texts(part["html"], forest.value)
+                yield part[["page_id", "url"]].assign(text=texts, n_chars=[len(text) for text in texts])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
     return pages.select("page_id", "url", "html").mapInPandas(run, f"page_id {id_type}, url string, text string, n_chars long")
