@@ -123,7 +123,8 @@ class GlobalOrder:
         self.classes = (4 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
         share = np.cumsum(np.bincount(self.classes, counts, 256)) / max(1, counts.sum())
         cuts = np.arange(1, FRAGMENTS) / FRAGMENTS
-        self.cuts = (np.interp(cuts, np.concatenate([[0], share]), np.arange(257)) * 2.0**55).astype(np.int64)
+        places = np.interp(cuts, np.concatenate([[0], share]), np.arange(257))
+        self.cuts = (np.minimum(places, 255) * 2.0**55).astype(np.int64)
 
     def ranks(self, hashes: np.ndarray) -> np.ndarray:
         """Sorted places of a set's n-grams in the global order."""
