@@ -16,6 +16,8 @@ shared folder named by ``spark.checkpoint.dir``, in a fresh folder per run.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,7 @@ from pulsecube.operators import (
 )
 from pulsecube.plans import nightly_cube
 from pulsecube.plans import app_report as app_report_plan
+from pulsecube.plans.feed_report import FEED_REPORT_LABELS
 from pulsecube.plans.feed_report import feed_daily_report as build_feed_report
 from pulsecube.schemas import FEED_ACTIONS_SCHEMA
 from pulsecube.sources import summary_table, tables, tsv
@@ -57,28 +60,35 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_cube_history(spark, tables.table_path(folder, HISTORY))
 
 
-def _event_day_span(spark: SparkSession, folder: str) -> tuple[dt.date | None, dt.date | None]:
+def _event_day_span(
+    spark: SparkSession, folder: str, readers: tuple[Callable, ...] = (_feed, _messages)
+) -> tuple[dt.date | None, dt.date | None]:
     # The day of the earliest (latest) time is the earliest (latest) day, so
     # the times are aggregated as stored and only the two results converted.
-    times = _feed(spark, folder).select("time").unionByName(_messages(spark, folder).select("time"))
+    times = reduce(DataFrame.unionByName, (read(spark, folder).select("time") for read in readers))
     row = times.agg(day_of(F.min("time")), day_of(F.max("time"))).first()
     return row[0], row[1]
 
 
-def resolve_as_of(spark: SparkSession, folder: str, as_of: DateLike | None) -> dt.date:
-    """``as_of`` as a date; by default the day after the latest event day."""
+def resolve_as_of(
+    spark: SparkSession, folder: str, as_of: DateLike | None, *readers: Callable
+) -> dt.date:
+    """``as_of`` as a date; by default the day after the latest event day.
+
+    ``readers`` are the tables whose events count, by default both.
+    """
     if as_of is not None:
         return to_date_value(as_of)
-    latest = _event_day_span(spark, folder)[1]
+    latest = _event_day_span(spark, folder, readers or (_feed, _messages))[1]
     if latest is None:
         return dt.date.today()
     return latest + dt.timedelta(days=1)
 
 
-def _day(spark: SparkSession, folder: str, day: DateLike | None) -> dt.date:
+def _day(spark: SparkSession, folder: str, day: DateLike | None, *readers: Callable) -> dt.date:
     if day is not None:
         return to_date_value(day)
-    return resolve_as_of(spark, folder, None) - dt.timedelta(days=1)
+    return resolve_as_of(spark, folder, None, *readers) - dt.timedelta(days=1)
 
 
 # Activity cube and its inputs ---------------------------------------------
@@ -104,17 +114,17 @@ def activity_cube_country_source(spark: SparkSession, folder: str, day: DateLike
 
 def feed_user_daily(spark: SparkSession, folder: str, day: DateLike | None = None) -> DataFrame:
     """Likes and views per user segment on one day."""
-    return activity.feed_user_daily(_feed(spark, folder), _day(spark, folder, day))
+    return activity.feed_user_daily(_feed(spark, folder), _day(spark, folder, day, _feed))
 
 
 def message_user_daily(spark: SparkSession, folder: str, day: DateLike | None = None) -> DataFrame:
     """Messages sent and received per user segment on one day."""
-    return activity.message_user_daily(_messages(spark, folder), _day(spark, folder, day))
+    return activity.message_user_daily(_messages(spark, folder), _day(spark, folder, day, _messages))
 
 
 def message_contacts_daily(spark: SparkSession, folder: str, day: DateLike | None = None) -> DataFrame:
     """Per user: messages and distinct contacts in both directions on one day."""
-    return activity.message_contacts_daily(_messages(spark, folder), _day(spark, folder, day))
+    return activity.message_contacts_daily(_messages(spark, folder), _day(spark, folder, day, _messages))
 
 
 def user_activity_daily(spark: SparkSession, folder: str, day: DateLike | None = None) -> DataFrame:
@@ -123,53 +133,70 @@ def user_activity_daily(spark: SparkSession, folder: str, day: DateLike | None =
 
 
 # Summary table loads ------------------------------------------------------
-
-def _seeded_summary_table(spark: SparkSession, folder: str, work: str) -> str:
-    """A new summary table in ``work`` holding a copy of the stored history."""
-    name = "summary_" + work.rsplit("-", 1)[-1][:16]
+#
+# ``table`` names the lasting summary table that a load writes to; it is made
+# from the stored history on first use. Without it each run makes its own.
+
+def _seeded_summary_table(spark: SparkSession, folder: str, work: str, name: str | None = None) -> str:
+    """The summary table ``name``; if there is none yet, a new one in ``work`` with a copy of the stored history."""
+    if name and spark.catalog.tableExists(name):
+        return name
+    name = name or "summary_" + work.rsplit("-", 1)[-1][:16]
     summary_table.create_summary_table(spark, name, f"{work}/summary")
     summary_table.append_days(_history(spark, folder), name)
     return name
 
 
-def activity_cube_daily_load(spark: SparkSession, folder: str, as_of: DateLike | None = None) -> DataFrame:
+def activity_cube_daily_load(
+    spark: SparkSession, folder: str, as_of: DateLike | None = None, table: str | None = None
+) -> DataFrame:
     """Nightly load: replace the report day in a summary table seeded from the history."""
     as_of = resolve_as_of(spark, folder, as_of)
     work = run_folder(spark, "activity_cube_daily_load")
-    table = _seeded_summary_table(spark, folder, work)
+    table = _seeded_summary_table(spark, folder, work, table)
     return nightly_cube.load_report_day(
         spark, _feed(spark, folder), _messages(spark, folder), table, as_of, f"{work}/staging"
     )
 
 
-def activity_cube_append_load(spark: SparkSession, folder: str, as_of: DateLike | None = None) -> DataFrame:
+def activity_cube_append_load(
+    spark: SparkSession, folder: str, as_of: DateLike | None = None, table: str | None = None
+) -> DataFrame:
     """The original append-only nightly load, on a summary table seeded from the history."""
     as_of = resolve_as_of(spark, folder, as_of)
     work = run_folder(spark, "activity_cube_append_load")
-    table = _seeded_summary_table(spark, folder, work)
+    table = _seeded_summary_table(spark, folder, work, table)
     return nightly_cube.append_report_day(spark, _feed(spark, folder), _messages(spark, folder), table, as_of)
 
 
-def activity_cube_catch_up(spark: SparkSession, folder: str, as_of: DateLike | None = None) -> DataFrame:
+def activity_cube_catch_up(
+    spark: SparkSession, folder: str, as_of: DateLike | None = None, table: str | None = None
+) -> DataFrame:
     """Load every day after the latest loaded day through the report day."""
     as_of = resolve_as_of(spark, folder, as_of)
     work = run_folder(spark, "activity_cube_catch_up")
-    table = _seeded_summary_table(spark, folder, work)
+    table = _seeded_summary_table(spark, folder, work, table)
     return nightly_cube.catch_up(
         spark, _feed(spark, folder), _messages(spark, folder), table, as_of, f"{work}/staging"
     )
 
 
 def activity_cube_backfill(
-    spark: SparkSession, folder: str, start: DateLike | None = None, end: DateLike | None = None
+    spark: SparkSession,
+    folder: str,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+    table: str | None = None,
 ) -> DataFrame:
     """Recompute and replace a range of days (default: every event day) in the summary table."""
     if start is None or end is None:
         first, last = _event_day_span(spark, folder)
+        if first is None:
+            first = last = dt.date.today()
         start = first if start is None else start
         end = last if end is None else end
     work = run_folder(spark, "activity_cube_backfill")
-    table = _seeded_summary_table(spark, folder, work)
+    table = _seeded_summary_table(spark, folder, work, table)
     return nightly_cube.backfill(
         spark, _feed(spark, folder), _messages(spark, folder), table, start, end, f"{work}/staging"
     )
@@ -191,6 +218,15 @@ def cube_history_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     return summary_table.read_summary_table(spark, table)
 
 
+def cube_history_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Rewrite the summary history with the latest loaded version of each slice."""
+    path = run_folder(spark, "cube_history_compaction")
+    loads = spark.read.parquet(tables.table_path(folder, "activity_cube_loads"))
+    latest = history.latest_versions(loads)
+    latest.repartition("event_date").write.partitionBy("event_date").parquet(path)
+    return spark.read.schema(latest.schema).parquet(path).select(*latest.columns)
+
+
 def cube_history_load_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per stored day: rows, distinct rows, slices, repeated and conflicting slices."""
     return history.history_load_audit(_history(spark, folder))
@@ -211,11 +247,20 @@ def cube_history_reconcile(
 
 # Feed reports ---------------------------------------------------------------
 
-def feed_daily_report(spark: SparkSession, folder: str, as_of: DateLike | None = None) -> DataFrame:
-    """The morning feed report row (figures and text); the trend chart data is written too."""
-    as_of = resolve_as_of(spark, folder, as_of)
-    report = build_feed_report(_feed(spark, folder), as_of)
-    report.write(run_folder(spark, "feed_daily_report"))
+def feed_daily_report(
+    spark: SparkSession,
+    folder: str,
+    as_of: DateLike | None = None,
+    output: str | None = None,
+    labels: Mapping[str, str] = FEED_REPORT_LABELS,
+) -> DataFrame:
+    """The morning feed report row (figures and text in the words of ``labels``).
+
+    The text and the trend chart data are written below ``output``.
+    """
+    as_of = resolve_as_of(spark, folder, as_of, _feed)
+    report = build_feed_report(_feed(spark, folder), as_of, labels=labels)
+    report.write(output or run_folder(spark, "feed_daily_report"))
     return report.summary
 
 
@@ -223,7 +268,7 @@ def feed_kpi_trend(
     spark: SparkSession, folder: str, as_of: DateLike | None = None, days: int = 8
 ) -> DataFrame:
     """Feed KPIs per day over the ``days`` days before ``as_of``."""
-    return feed_kpis.feed_kpi_trend(_feed(spark, folder), resolve_as_of(spark, folder, as_of), days)
+    return feed_kpis.feed_kpi_trend(_feed(spark, folder), resolve_as_of(spark, folder, as_of, _feed), days)
 
 
 def feed_trend_series(
@@ -268,6 +313,11 @@ def top_posts_daily(
     return feed_kpis.top_posts_daily(_feed(spark, folder), 10, start, end)
 
 
+def viral_post_share_daily(spark: SparkSession, folder: str, min_reach_percent: int = 1) -> DataFrame:
+    """Share of each day's views that go to posts reaching more than ``min_reach_percent`` of its viewers."""
+    return feed_kpis.viral_post_share_daily(_feed(spark, folder), min_reach_percent)
+
+
 def feed_kpi_weekly(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly feed KPIs per Monday-to-Sunday week."""
     return feed_kpis.feed_kpi_weekly(_feed(spark, folder))
@@ -294,15 +344,21 @@ def app_user_daily(spark: SparkSession, folder: str, as_of: DateLike | None = No
     )
 
 
-def app_daily_report(spark: SparkSession, folder: str, as_of: DateLike | None = None) -> DataFrame:
-    """The morning app report row; the comparison CSV and chart data are written too."""
+def app_daily_report(
+    spark: SparkSession,
+    folder: str,
+    as_of: DateLike | None = None,
+    output: str | None = None,
+    labels: Mapping[str, str] = app_report_plan.APP_REPORT_LABELS,
+) -> DataFrame:
+    """The morning app report row; its text, comparison CSV and chart data are written below ``output``."""
     as_of = resolve_as_of(spark, folder, as_of)
-    work = run_folder(spark, "app_daily_report")
+    work = output or run_folder(spark, "app_daily_report")
     # The report rows are computed once: their per-day totals (one row per
     # day) are stored and every output of the report is derived from them.
     totals = app_report_plan.daily_totals(_feed(spark, folder), _messages(spark, folder), as_of)
     totals.coalesce(1).write.mode("errorifexists").parquet(f"{work}/daily_totals")
-    report = app_report_plan.app_report_from_totals(spark.read.parquet(f"{work}/daily_totals"))
+    report = app_report_plan.app_report_from_totals(spark.read.parquet(f"{work}/daily_totals"), labels)
     report.write(work)
     return report.headline
 
@@ -359,6 +415,12 @@ def approx_message_reach_daily(spark: SparkSession, folder: str) -> DataFrame:
     return messenger.approx_message_reach_daily(_messages(spark, folder))
 
 
+def message_replies_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of users who wrote to each other per day, and how many wrote both ways."""
+    answers = spark.read.parquet(tables.table_path(folder, "message_answers"))
+    return messenger.message_replies_daily(_messages(spark, folder), answers)
+
+
 def app_dau_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily feed users, senders and users active in either."""
     return audience.app_dau_daily(_feed(spark, folder), _messages(spark, folder))
@@ -393,16 +455,28 @@ def senders_without_feed_daily(
 
 # Data quality ---------------------------------------------------------------
 
-def feed_actions_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule breaches of the raw feed rows."""
+def _validated(spark: SparkSession, checked: quality.Validation, folder: str) -> DataFrame:
+    checked.accepted.write.mode("errorifexists").parquet(f"{folder}/accepted")
+    checked.quarantined.write.mode("errorifexists").parquet(f"{folder}/quarantined")
+    return checked.counts
+
+
+def feed_actions_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rule breaches of the raw feed rows.
+
+    The usable rows go to ``accepted`` below ``output`` (default: a fresh work
+    folder), the others with the rules they break to ``quarantined``.
+    """
     raw = tables.read_feed_actions(spark, tables.table_path(folder, FEED), raw=True)
-    return quality.validate_feed_actions(raw).counts
+    return _validated(
+        spark, quality.validate_feed_actions(raw), output or run_folder(spark, "feed_actions_validation"))
 
 
-def message_actions_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Rule breaches of the raw message rows."""
+def message_actions_validation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Rule breaches of the raw message rows; writes them as ``feed_actions_validation`` does."""
     raw = tables.read_message_actions(spark, tables.table_path(folder, MESSAGES), raw=True)
-    return quality.validate_message_actions(raw).counts
+    return _validated(
+        spark, quality.validate_message_actions(raw), output or run_folder(spark, "message_actions_validation"))
 
 
 def event_repeats_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -421,40 +495,43 @@ def feed_actions_tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Streaming --------------------------------------------------------------------
+#
+# A stream goes on from what ``progress`` holds: pass the same folder on every
+# run. Without it a run starts from the beginning in a fresh folder.
 
-def feed_kpi_streaming(spark: SparkSession, folder: str) -> DataFrame:
+def feed_kpi_streaming(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """Per-day feed KPIs maintained from the feed table read as a stream."""
-    stream = incremental.feed_kpi_stream(tables.table_path(folder, FEED), run_folder(spark, "feed_kpi_streaming"))
-    incremental.run_until_caught_up(spark, stream, compact_after=incremental.COMPACT_AFTER_BATCHES)
+    stream = incremental.feed_kpi_stream(tables.table_path(folder, FEED), progress or run_folder(spark, "feed_kpi_streaming"))
+    incremental.run_until_caught_up(spark, stream)
     return incremental.feed_kpi_current(spark, stream)
 
 
-def message_kpi_streaming(spark: SparkSession, folder: str) -> DataFrame:
+def message_kpi_streaming(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """Daily messenger KPIs maintained from the message table read as a stream."""
     stream = incremental.message_kpi_stream(
-        tables.table_path(folder, MESSAGES), run_folder(spark, "message_kpi_streaming")
+        tables.table_path(folder, MESSAGES), progress or run_folder(spark, "message_kpi_streaming")
     )
-    incremental.run_until_caught_up(spark, stream, compact_after=incremental.COMPACT_AFTER_BATCHES)
+    incremental.run_until_caught_up(spark, stream)
     return incremental.message_kpi_current(spark, stream)
 
 
-def activity_cube_streaming(spark: SparkSession, folder: str) -> DataFrame:
+def activity_cube_streaming(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """The activity cube of every event day maintained from both tables read as streams."""
     streams = incremental.activity_cube_stream(
         tables.table_path(folder, FEED),
         tables.table_path(folder, MESSAGES),
-        run_folder(spark, "activity_cube_streaming"),
+        progress or run_folder(spark, "activity_cube_streaming"),
     )
-    incremental.run_until_caught_up(spark, *streams, compact_after=incremental.COMPACT_AFTER_BATCHES)
+    incremental.run_until_caught_up(spark, *streams)
     return incremental.activity_cube_current(spark, streams)
 
 
-def app_user_daily_streaming(spark: SparkSession, folder: str) -> DataFrame:
+def app_user_daily_streaming(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """Per-user report rows of every event day maintained from both tables read as streams."""
     streams = incremental.app_user_daily_stream(
         tables.table_path(folder, FEED),
         tables.table_path(folder, MESSAGES),
-        run_folder(spark, "app_user_daily_streaming"),
+        progress or run_folder(spark, "app_user_daily_streaming"),
     )
-    incremental.run_until_caught_up(spark, *streams, compact_after=incremental.COMPACT_AFTER_BATCHES)
+    incremental.run_until_caught_up(spark, *streams)
     return incremental.app_user_daily_current(spark, streams)

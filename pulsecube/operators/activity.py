@@ -100,7 +100,7 @@ def message_contributions(
     )
     sides = labelled.select(
         "event_date", *seg_names, F.inline(F.array(sender, receiver))
-    ).where(F.col("uid").isNotNull())
+    ).where(F.col("uid").isNotNull() | (F.col("recv") == 0))
     return sides.select(
         "event_date",
         F.col("uid").alias("user_id"),

@@ -164,17 +164,13 @@ def new_users_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
     """Per day: active users, users active for the first time in the tables, and returning users.
 
     Active means a feed row or a sent message, as in ``app_dau_daily``; on
-    the first day of the tables every active user is new. The first day of
-    each user and the users of each day are both aggregations; their per-day
-    counts are combined by a union and one small aggregation, never a join.
+    the first day of the tables every active user is new. A user's first day
+    is found among that user's days, so both tables are read once.
     """
-    days = _user_days(feed, messages).select("event_date", "user_id")
-    firsts = days.groupBy("user_id").agg(F.min("event_date").alias("event_date"))
-    counts = days.select("event_date", F.lit(1).alias("active"), F.lit(0).alias("new")).unionByName(
-        firsts.select("event_date", F.lit(0).alias("active"), F.lit(1).alias("new"))
-    )
-    per_day = counts.groupBy("event_date").agg(
-        F.sum("active").cast("long").alias("active_users"), F.sum("new").cast("long").alias("new_users")
+    first = F.min("event_date").over(Window.partitionBy("user_id"))
+    days = _user_days(feed, messages).select("event_date", (F.col("event_date") == first).alias("new"))
+    per_day = days.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("active_users"), F.count_if("new").alias("new_users")
     )
     return per_day.select(
         "event_date",

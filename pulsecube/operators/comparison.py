@@ -107,6 +107,6 @@ def week_over_week_pct(wow: DataFrame) -> DataFrame:
 
 
 def ordered_periods(wow: DataFrame) -> DataFrame:
-    """Comparison rows in report order: Previous_week, This_week, Difference."""
+    """Comparison rows in one partition in report order: Previous_week, This_week, Difference."""
     order = F.when(F.col("period") == "Previous_week", 0).when(F.col("period") == "This_week", 1).otherwise(2)
-    return wow.orderBy(order)
+    return wow.repartition(1).sortWithinPartitions(order)

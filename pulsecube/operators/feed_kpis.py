@@ -11,6 +11,7 @@ more than any other user after the first stage.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -89,19 +90,27 @@ def _segment_slices(rows: DataFrame, dims: dict[str, Column]) -> DataFrame:
     return rows.select("*", F.inline(slices))
 
 
+def _labelled(feed: DataFrame, start: DateLike | None, end: DateLike | None) -> DataFrame:
+    return _in_days(feed, start, end).select(
+        day_of("time").alias("event_date"), "user_id", "action",
+        gender_label("gender").alias("gender"), age_band("age").alias("age"), "os",
+    )
+
+
 def feed_kpi_by_segment_daily(
     feed: DataFrame, start: DateLike | None = None, end: DateLike | None = None
 ) -> DataFrame:
-    """Feed KPIs per day and per gender label, age band and OS, with exact DAU per segment."""
-    rows = _in_days(feed, start, end).select(
-        day_of("time").alias("event_date"), "user_id", "action", "gender", "age", "os"
-    )
-    dims = {"gender": gender_label("gender"), "age": age_band("age"), "os": F.col("os")}
-    sliced = _segment_slices(rows, dims)
-    per_user = sliced.groupBy("event_date", "merged_by", "merge_category", "user_id").agg(
+    """Feed KPIs per day and per gender label, age band and OS, with exact DAU per segment.
+
+    Rows are summed per user and segment before they are repeated per dimension.
+    """
+    per_user = _labelled(feed, start, end).groupBy("event_date", "user_id", "gender", "age", "os").agg(
         views_col().alias("views"), likes_col().alias("likes")
     )
-    per_segment = per_user.groupBy("event_date", "merged_by", "merge_category").agg(
+    sliced = _segment_slices(per_user, {name: F.col(name) for name in ("gender", "age", "os")})
+    per_segment = sliced.groupBy("event_date", "merged_by", "merge_category", "user_id").agg(
+        F.sum("views").alias("views"), F.sum("likes").alias("likes")
+    ).groupBy("event_date", "merged_by", "merge_category").agg(
         F.count(F.lit(1)).alias("dau"),
         F.sum("views").alias("views"),
         F.sum("likes").alias("likes"),
@@ -115,18 +124,19 @@ def approx_dau_by_segment_daily(
     end: DateLike | None = None,
     rsd: float = 0.01,
 ) -> DataFrame:
-    """Approximate distinct users per day and segment from HyperLogLog++ sketches.
+    """Approximate distinct users per day and segment from HyperLogLog sketches.
 
-    One aggregation whose per-partition sketches merge after a small shuffle;
-    ``rsd`` is the target relative standard deviation.
+    Every row enters one sketch, of its day and combination of segments; the
+    sketches merge per dimension. ``rsd`` is the target relative standard
+    deviation.
     """
-    rows = _in_days(feed, start, end).select(
-        day_of("time").alias("event_date"), "user_id", "gender", "age", "os"
+    size = min(21, max(4, math.ceil(2 * math.log2(1.04 / rsd))))
+    sketches = _labelled(feed, start, end).groupBy("event_date", "gender", "age", "os").agg(
+        F.hll_sketch_agg("user_id", size).alias("sketch")
     )
-    dims = {"gender": gender_label("gender"), "age": age_band("age"), "os": F.col("os")}
-    sliced = _segment_slices(rows, dims)
+    sliced = _segment_slices(sketches, {name: F.col(name) for name in ("gender", "age", "os")})
     return sliced.groupBy("event_date", "merged_by", "merge_category").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("dau_estimate")
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).cast("double").alias("dau_estimate")
     )
 
 
@@ -143,6 +153,25 @@ def feed_kpi_by_country_source_daily(
     return _with_ctr(grouped)
 
 
+def viral_post_share_daily(feed: DataFrame, min_reach_percent: int = 1) -> DataFrame:
+    """Per day: viewers, views, and the posts seen by more than ``min_reach_percent`` of the viewers.
+
+    Views without a post count for the day only. The day's viewers are counted
+    from its (user, post) rows, which also give every post's reach.
+    """
+    seen = feed.where(F.col("action") == "view").groupBy(
+        day_of("time").alias("event_date"), "user_id", "post_id").agg(F.count(F.lit(1)).alias("views"))
+    days = seen.groupBy("event_date", "user_id").agg(F.sum("views").alias("views")).groupBy("event_date").agg(
+        F.count("user_id").alias("viewers"), F.sum("views").alias("views"))
+    posts = seen.where(F.col("post_id").isNotNull()).groupBy("event_date", "post_id").agg(
+        F.count("user_id").alias("reach"), F.sum("views").alias("post_views"))
+    viral = F.col("reach") * 100 > F.lit(min_reach_percent) * F.col("viewers")
+    return days.join(posts, "event_date", "left").groupBy("event_date", "viewers", "views").agg(
+        F.count_if(viral).alias("viral_posts"),
+        F.coalesce(F.sum(F.when(viral, F.col("post_views"))), F.lit(0)).alias("viral_views"),
+    ).withColumn("viral_share", F.col("viral_views") / F.col("views"))
+
+
 def feed_kpi_weekly(feed: DataFrame) -> DataFrame:
     """Weekly users, active days, views, likes and CTR per Monday-to-Sunday week.
 
@@ -150,12 +179,18 @@ def feed_kpi_weekly(feed: DataFrame) -> DataFrame:
     across a year end stays one week.
     """
     rows = feed.select(day_of("time").alias("day"), "user_id", "action")
-    weekly = rows.groupBy(week_end_sunday("day").alias("week_end")).agg(
-        F.count_distinct("day").alias("active_days"),
-        F.count_distinct("user_id").alias("wau"),
+    # Per week and user: the measures and one bit for each weekday with a row.
+    per_user = rows.groupBy(week_end_sunday("day").alias("week_end"), "user_id").agg(
+        F.bit_or(F.expr("shiftleft(1, weekday(day))")).alias("weekdays"),
         views_col().alias("views"),
         likes_col().alias("likes"),
     )
+    weekly = per_user.groupBy("week_end").agg(
+        F.bit_count(F.bit_or("weekdays")).cast("long").alias("active_days"),
+        F.count("user_id").alias("wau"),
+        F.sum("views").alias("views"),
+        F.sum("likes").alias("likes"),
+    )
     return _with_ctr(weekly)
 
 
@@ -169,22 +204,17 @@ def feed_kpi_week_ago_change(
 ) -> DataFrame:
     """Each day's KPIs beside the same weekday a week earlier, with the percent change.
 
-    The daily KPIs are computed once (one row per day) and joined to themselves
-    shifted by seven days; the join sides are per-day aggregates, so they stay
-    small however large the feed table is.
+    The daily KPIs are one row per day, so the window that finds the row of
+    seven days earlier stays small however large the feed table is.
     """
     lo = None if start is None else to_date_value(start) - dt.timedelta(days=7)
+    week_ago = Window.orderBy(F.unix_date("event_date")).rangeBetween(-7, -7)
     daily = feed_kpi_daily(feed, lo, end).select(
         "event_date", *[F.col(m).cast("double").alias(m) for m in KPI_METRICS]
     )
-    current = daily
+    joined = daily.select("*", *[F.first(m).over(week_ago).alias(f"prev_{m}") for m in KPI_METRICS])
     if start is not None:
-        current = current.where(F.col("event_date") >= F.lit(to_date_value(start)))
-    earlier = daily.select(
-        F.date_add("event_date", 7).alias("event_date"),
-        *[F.col(m).alias(f"prev_{m}") for m in KPI_METRICS],
-    )
-    joined = current.join(earlier, "event_date", "left")
+        joined = joined.where(F.col("event_date") >= F.lit(to_date_value(start)))
     per_metric = F.array(
         *[
             F.struct(

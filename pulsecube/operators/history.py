@@ -21,6 +21,13 @@ def dedupe_history(history: DataFrame) -> DataFrame:
     return history.select(*SUMMARY_COLUMNS).distinct()
 
 
+def latest_versions(loads: DataFrame) -> DataFrame:
+    """One row per slice: the latest loaded, and of several loaded then the one with the greatest measures."""
+    version = F.max(F.struct("loaded_at", *CUBE_MEASURES)).alias("version")
+    return loads.groupBy(*SLICE_KEYS).agg(version).select(
+        *SLICE_KEYS, *[f"version.{m}" for m in CUBE_MEASURES], "version.loaded_at")
+
+
 def history_load_audit(history: DataFrame) -> DataFrame:
     """Per day: stored and distinct rows, slices, repeated and conflicting slices."""
     distinct_rows = history.groupBy(*SUMMARY_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))

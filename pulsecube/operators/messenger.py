@@ -48,3 +48,18 @@ def approx_message_reach_daily(messages: DataFrame, rsd: float = 0.01) -> DataFr
         F.approx_count_distinct("user_id", rsd).cast("double").alias("senders_estimate"),
         F.approx_count_distinct("reciever_id", rsd).cast("double").alias("receivers_estimate"),
     )
+
+
+def message_replies_daily(messages: DataFrame, answers: DataFrame) -> DataFrame:
+    """Per day: pairs of users with a message between them, those who wrote both ways, and their share.
+
+    Messages without a receiver and to oneself do not count.
+    """
+    columns = [day_of("time").alias("event_date"), "user_id", "reciever_id"]
+    sent = messages.select(*columns).unionByName(answers.select(*columns))
+    pairs = sent.where("user_id <> reciever_id").groupBy(
+        "event_date", F.least("user_id", "reciever_id").alias("a"), F.greatest("user_id", "reciever_id").alias("b")
+    ).agg((F.min("user_id") != F.max("user_id")).alias("replied"))
+    return pairs.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("pairs"), F.count_if("replied").alias("replied_pairs")
+    ).withColumn("reply_share", F.col("replied_pairs") / F.col("pairs"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsecube.functions.dates import day_of
@@ -83,9 +83,13 @@ def _validate(raw: DataFrame, rules: Mapping[str, Column]) -> Validation:
         F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()]),
         lambda x: x.isNotNull(),
     )
+    # Equal rows are quarantined together, so their repeats can be told apart here.
+    copies = Window.partitionBy(*raw.columns).orderBy(F.lit(1))
+    repeated = F.when(F.row_number().over(copies) > 1, F.array(F.lit("repeated_row"))).otherwise(F.array())
+    quarantined = raw.where(~usable).withColumn("broken_rules", F.concat(broken, repeated))
     return Validation(
         accepted=raw.where(usable),
-        quarantined=raw.where(~usable).withColumn("broken_rules", broken),
+        quarantined=quarantined,
         counts=rule_counts(raw, rules),
     )
 

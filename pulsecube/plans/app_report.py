@@ -59,11 +59,6 @@ def app_report_text(labels: Mapping[str, str] = APP_REPORT_LABELS) -> Column:
     )
 
 
-def _plain_number(c: str) -> Column:
-    """A double as plain decimal text (no exponent), for CSV exports."""
-    return F.call_function("format_number", F.col(c), F.lit("0.0#########"))
-
-
 @dataclass(frozen=True)
 class AppReport:
     """Headline row with text, the week-over-week table and its percent changes."""
@@ -75,10 +70,7 @@ class AppReport:
     def write(self, folder: str) -> None:
         """Write the text, the comparison CSV (period first, report order) and the chart data."""
         self.headline.select("text").coalesce(1).write.mode("errorifexists").text(f"{folder}/text")
-        table = ordered_periods(self.week_over_week).select(
-            "period", *[_plain_number(m).alias(m) for m in WOW_METRICS]
-        )
-        table.coalesce(1).write.mode("errorifexists").option("header", True).csv(
+        ordered_periods(self.week_over_week).select("period", *WOW_METRICS).write.mode("errorifexists").option("header", True).csv(
             f"{folder}/week_over_week"
         )
         self.week_over_week_pct.coalesce(1).write.mode("errorifexists").option("header", True).csv(

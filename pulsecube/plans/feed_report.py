@@ -46,7 +46,7 @@ class FeedReport:
     def write(self, folder: str) -> None:
         """Write the text and the chart series below ``folder`` for delivery."""
         self.summary.select("text").coalesce(1).write.mode("errorifexists").text(f"{folder}/text")
-        self.series.orderBy("metric", "event_date").coalesce(1).write.mode("errorifexists").option(
+        self.series.repartition(1).sortWithinPartitions("metric", "event_date").write.mode("errorifexists").option(
             "header", True
         ).csv(f"{folder}/trend_series")
 
