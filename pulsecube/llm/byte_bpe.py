@@ -22,7 +22,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 import regex
@@ -34,8 +33,9 @@ from pulsecube.llm.staging import table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
-KEPT_STATES = 300_000
-KEPT_PIECES = 500_000
+KEPT_STATES = 200_000
+KEPT_PIECES = 300_000
+TEXTS_AT_ONCE = 500
 LOOKAHEAD = 32
 
 
@@ -46,7 +46,8 @@ class Vocabulary:
         lines = (line.split() for line in rank_file.splitlines() if line)
         self.rank = {base64.b64decode(token): int(rank) for token, rank in lines}
         self.bytes_of = {rank: token for token, rank in self.rank.items()}
-        self.beginnings = {token[:end] for token in self.rank for end in range(1, len(token) + 1)}
+        # Every beginning of a token, mapped to itself so that states share one copy.
+        self.beginnings = {token[:end]: token[:end] for token in self.rank for end in range(1, len(token) + 1)}
         self.halves: dict[int, tuple[int, int] | None] = {}
         self.stable_pairs: dict[int, bool] = {}
 
@@ -120,8 +121,8 @@ class Encoder:
         vocabulary, alive, ended, last = self.vocabulary, [], None, bytes([byte])
         beginnings, rank = vocabulary.beginnings, vocabulary.rank
         for read, before in self.threads[state]:
-            read += last
-            if read not in beginnings:
+            read = beginnings.get(read + last)
+            if read is None:
                 continue
             alive.append((read, before))
             if ended is None and (token := rank.get(read)) is not None:
@@ -188,20 +189,27 @@ def _encoder(rank_file: bytes) -> Encoder:
     return Encoder(Vocabulary(rank_file))
 
 
-def with_ids(docs: DataFrame, rank_file: str, column: str = "ids") -> DataFrame:
-    """``docs`` with the token ids of ``text`` in a new array column (replacing one of that name)."""
+def with_ids(docs: DataFrame, rank_file: str, column: str = "ids", decoded: str | None = None) -> DataFrame:
+    """``docs`` with the token ids of ``text`` in a new array column (replacing one of that name).
+
+    With ``decoded``, a column of that name holds the text decoded from the ids.
+    """
     ranks = docs.sparkSession.sparkContext.broadcast(open(rank_file, "rb").read())
-    docs = docs.drop(column)
+    added = [T.StructField(column, T.ArrayType(T.IntegerType()))] + [T.StructField(decoded, T.StringType())] * bool(decoded)
+    docs = docs.drop(*[field.name for field in added])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(ranks.value)
         for batch in batches:
-            each = [np.array(encoder.encode(text.as_py()), np.int32) for text in batch.column("text")]
-            ends = np.cumsum([0, *map(len, each)], dtype=np.int32)
-            ids = pa.ListArray.from_arrays(ends, np.concatenate([*each, np.empty(0, np.int32)]))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], names=[*batch.schema.names, column])
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
+                each = [encoder.encode(text.as_py()) for text in part.column("text")]
+                columns = [*part.columns, pa.array(each, pa.list_(pa.int32()))]
+                if decoded:
+                    columns.append(pa.array(["".join(decode_stream(encoder.vocabulary, (ids,))) for ids in each], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, *(field.name for field in added)])
 
-    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, T.StructField(column, T.ArrayType(T.IntegerType()))]))
+    return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added]))
 
 
 def with_text(encoded: DataFrame, rank_file: str, ids: str = "ids", column: str = "decoded") -> DataFrame:
@@ -212,14 +220,14 @@ def with_text(encoded: DataFrame, rank_file: str, ids: str = "ids", column: str
     def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         vocabulary = _encoder(ranks.value).vocabulary
         for each in columns:
-            yield each.map(lambda found: "".join(decode_stream(vocabulary, () if found is None else (found,))))
+            yield each.map(lambda found: "".join(decode_stream(vocabulary, () if found is None else (found.tolist(),))))
 
     return encoded.withColumn(column, decode(ids))
 
 
 def encoded_digests(docs: DataFrame, rank_file: str) -> DataFrame:
     """Per document its number of tokens, a digest of the ids and one of the text decoded from them."""
-    encoded = with_text(with_ids(docs.select("doc_id", "text"), rank_file), rank_file)
+    encoded = with_ids(docs.select("doc_id", "text"), rank_file, decoded="decoded")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
