@@ -195,7 +195,9 @@ def with_ids(docs: DataFrame, rank_file: str, column: str = "ids", decoded: str
     With ``decoded``, a column of that name holds the text decoded from the ids.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(open(rank_file, "rb").read())
-    added = [T.StructField(column, T.ArrayType(T.IntegerType()))] + [T.StructField(decoded, T.StringType())] * bool(decoded)
+    added = [T.StructField(column, T.ArrayType(T.IntegerType()))]
+    if decoded:
+        added.append(T.StructField(decoded, T.StringType()))
     docs = docs.drop(*[field.name for field in added])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -53,6 +53,9 @@ def test_encoding_equals_the_merge_procedure_and_decodes_back(spark):
         assert ids == known.encode_ordinary(text)
         assert "".join(byte_bpe.decode_stream(encoder.vocabulary, ([i] for i in ids))) == text
     docs = documents(spark, [(i, text, None) for i, text in enumerate(ODD_TEXTS)])
+    plain = byte_bpe.with_text(byte_bpe.with_ids(docs, ranks), ranks)
+    assert plain.columns == [*docs.columns, "ids", "decoded"]
+    assert all(row["decoded"] == (row["text"] or "") for row in plain.collect())
     for row in byte_bpe.encoded_digests(docs, ranks).collect():
         text = ODD_TEXTS[row["doc_id"]] or ""
         assert row["n_tokens"] == len(known.encode_ordinary(text))
