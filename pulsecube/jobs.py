@@ -33,6 +33,7 @@ from pulsecube.operators import (
     history,
     messenger,
     quality,
+    rhythm,
 )
 from pulsecube.plans import nightly_cube
 from pulsecube.plans import app_report as app_report_plan
@@ -46,6 +47,7 @@ from pulsecube.streaming import incremental
 FEED = "feed_actions"
 MESSAGES = "message_actions"
 HISTORY = "activity_cube_history"
+PROFILES = "user_profiles"
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,6 +62,10 @@ def _history(spark: SparkSession, folder: str) -> DataFrame:
     return tables.read_cube_history(spark, tables.table_path(folder, HISTORY))
 
 
+def _profiles(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(tables.table_path(folder, PROFILES))
+
+
 def _event_day_span(
     spark: SparkSession, folder: str, readers: tuple[Callable, ...] = (_feed, _messages)
 ) -> tuple[dt.date | None, dt.date | None]:
@@ -112,6 +118,11 @@ def activity_cube_country_source(spark: SparkSession, folder: str, day: DateLike
     )
 
 
+def activity_cube_by_receiver(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity cube of every event day with received messages under the receiver's own profile."""
+    return cube.activity_cube_by_receiver(_feed(spark, folder), _messages(spark, folder), _profiles(spark, folder))
+
+
 def feed_user_daily(spark: SparkSession, folder: str, day: DateLike | None = None) -> DataFrame:
     """Likes and views per user segment on one day."""
     return activity.feed_user_daily(_feed(spark, folder), _day(spark, folder, day, _feed))
@@ -441,6 +452,29 @@ def new_users_daily(spark: SparkSession, folder: str) -> DataFrame:
     return audience.new_users_daily(_feed(spark, folder), _messages(spark, folder))
 
 
+def user_lifecycle_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """New, retained, returned and lost users per week."""
+    return audience.user_lifecycle_weekly(_feed(spark, folder), _messages(spark, folder))
+
+
+def user_sessions(spark: SparkSession, folder: str, gap_minutes: int = 30) -> DataFrame:
+    """Each user's visits with their start, end and actions."""
+    return rhythm.user_sessions(_feed(spark, folder), _messages(spark, folder), gap_minutes)
+
+
+def active_hours_local(spark: SparkSession, folder: str) -> DataFrame:
+    """Users and actions per weekday and hour on the users' own clocks."""
+    return rhythm.active_hours_local(_feed(spark, folder), _messages(spark, folder), _profiles(spark, folder))
+
+
+def kpi_hourly_alerts(
+    spark: SparkSession, folder: str, as_of: DateLike | None = None, k: float = 3
+) -> DataFrame:
+    """The report day's figures per hour, flagged where they are far from the week before."""
+    day = resolve_as_of(spark, folder, as_of) - dt.timedelta(days=1)
+    return rhythm.kpi_hourly_alerts(_feed(spark, folder), _messages(spark, folder), day, k)
+
+
 def feed_messenger_overlap_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Daily users of only the feed, only the messenger, or both."""
     return audience.feed_messenger_overlap_daily(_feed(spark, folder), _messages(spark, folder))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsecube.functions.dates import DateLike, day_of, time_in_days
+from pulsecube.functions.dates import DateLike, day_of, time_in_days, week_end_sunday
 from pulsecube.functions.numeric import safe_ratio
 
 
@@ -179,3 +179,33 @@ def new_users_daily(feed: DataFrame, messages: DataFrame) -> DataFrame:
         (F.col("active_users") - F.col("new_users")).alias("returning_users"),
         safe_ratio("new_users", "active_users").alias("new_share"),
     )
+
+
+def user_lifecycle_weekly(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Per week, active users by whether they are new, retained or returned, and users lost since the week before.
+
+    Active means a feed row or a sent message. Weeks without active users
+    between the first and the last one appear with zeros.
+    """
+    weeks = feed.select(week_end_sunday(day_of("time")).alias("week_end"), "user_id").union(
+        messages.select(week_end_sunday(day_of("time")), "user_id")
+    ).distinct()
+    away = F.datediff("week_end", F.lag("week_end").over(Window.partitionBy("user_id").orderBy("week_end")))
+    per_week = weeks.withColumn("away", away).groupBy("week_end").agg(
+        F.count(F.lit(1)).alias("active_users"),
+        F.count_if(F.col("away").isNull()).alias("new_users"),
+        F.count_if(F.col("away") == 7).alias("retained_users"),
+        F.count_if(F.col("away") > 7).alias("returned_users"),
+    )
+    # One row per week from here on, so windows over the whole table are small.
+    in_order = Window.orderBy("week_end")
+    following = F.coalesce(F.date_sub(F.lead("week_end").over(in_order), 7), "week_end")
+    filled = per_week.withColumn("following", following).select(
+        F.explode(F.expr("sequence(week_end, following, interval 7 days)")).alias("week"), "*")
+    counts = [
+        F.when(F.col("week") == F.col("week_end"), F.col(c)).otherwise(0).alias(c)
+        for c in ("active_users", "new_users", "retained_users", "returned_users")
+    ]
+    before = F.lag("active_users", 1, 0).over(in_order)
+    return filled.select(F.col("week").alias("week_end"), *counts).withColumn(
+        "lost_users", before - F.col("retained_users"))

@@ -3,9 +3,8 @@
 It is not a SQL CUBE. Each dimension (gender label, age band, OS; or country
 and source) gives its own slice, and the slices are stacked into one long
 table keyed by ``(event_date, merged_by, merge_category)``. There are no
-combinations and no grand total. All slices come out of one ``groupingSets``
-aggregation, so the plan has a single Expand and one small shuffle after the
-per-user aggregation.
+combinations and no grand total. Activity is first summed per combination of
+all dimensions; one ``groupingSets`` aggregation of these few rows gives all slices.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pulsecube.functions.dates import DateLike
+from pulsecube.functions.dates import DateLike, day_of
 from pulsecube.operators.activity import (
     acquisition_segment,
     demographic_segment,
@@ -23,19 +22,18 @@ from pulsecube.operators.activity import (
     message_contributions,
     partner_level,
 )
-from pulsecube.schemas import SUMMARY_COLUMNS
+from pulsecube.operators.profiles import with_profile
+from pulsecube.schemas import CUBE_MEASURES
 
 
-def stack_slices(pairs: DataFrame, dimensions: list[str]) -> DataFrame:
-    """Sum partner-level activity by each dimension separately and stack the slices.
+def segment_totals(pairs: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Partner-level activity summed per day and combination of the dimensions.
 
     ``users_sent`` sums the distinct recipients of every user segment (so it
     counts sender-recipient pairs); ``users_recieved`` counts distinct
-    (receiver, segment) keys in the slice.
+    (receiver, segment) keys.
     """
-    sets = [["event_date", d] for d in dimensions]
-    grouped = pairs.groupingSets(sets, "event_date", *dimensions).agg(
-        F.grouping_id().alias("_gid"),
+    return pairs.groupBy("event_date", *dimensions).agg(
         F.sum("views").alias("views"),
         F.sum("likes").alias("likes"),
         F.sum("recv").alias("messages_recieved"),
@@ -43,6 +41,14 @@ def stack_slices(pairs: DataFrame, dimensions: list[str]) -> DataFrame:
         F.count_if(F.col("partner").isNull() & (F.col("recv") > 0)).alias("users_recieved"),
         F.count("partner").alias("users_sent"),
     )
+
+
+def stack_slices(totals: DataFrame, dimensions: list[str]) -> DataFrame:
+    """Sum segment totals by each dimension separately and stack the slices."""
+    sets = [["event_date", d] for d in dimensions]
+    grouped = totals.groupingSets(sets, "event_date", *dimensions).agg(
+        F.grouping_id().alias("_gid"), *[F.sum(m).alias(m) for m in CUBE_MEASURES]
+    )
     n = len(dimensions)
     merged_by = None
     category = None
@@ -56,7 +62,7 @@ def stack_slices(pairs: DataFrame, dimensions: list[str]) -> DataFrame:
         "event_date",
         merged_by.alias("merged_by"),
         category.alias("merge_category"),
-        *[F.col(m).cast("long").alias(m) for m in SUMMARY_COLUMNS[3:]],
+        *[F.col(m).cast("long").alias(m) for m in CUBE_MEASURES],
     )
 
 
@@ -73,7 +79,7 @@ def activity_cube(
     contributions = feed_contributions(feed, start, end, segment).unionByName(
         message_contributions(messages, start, end, segment)
     )
-    return stack_slices(partner_level(contributions, seg), seg)
+    return stack_slices(segment_totals(partner_level(contributions, seg), seg), seg)
 
 
 def daily_activity_cube(feed: DataFrame, messages: DataFrame, day: DateLike) -> DataFrame:
@@ -91,3 +97,26 @@ def activity_cube_range(
 def activity_cube_country_source(feed: DataFrame, messages: DataFrame, day: DateLike) -> DataFrame:
     """The activity cube of one day with country and acquisition source as dimensions."""
     return activity_cube(feed, messages, day, day, acquisition_segment())
+
+
+def activity_cube_by_receiver(feed: DataFrame, messages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The activity cube of every day with received messages under the receiver's own profile.
+
+    ``users_recieved`` counts the distinct sender-receiver pairs of the
+    receivers in a category.
+    """
+    segment = demographic_segment()
+    seg = list(segment)
+    sides = message_contributions(messages).where(F.col("recv") == 0)
+    acting = segment_totals(partner_level(feed_contributions(feed).unionByName(sides), seg), seg)
+    pairs = messages.where(F.col("reciever_id").isNotNull()).groupBy(
+        day_of("time").alias("event_date"), F.col("reciever_id").alias("user_id"), F.col("user_id").alias("writer")
+    ).agg(F.count(F.lit(1)).alias("messages"))
+    receivers = pairs.groupBy("event_date", "user_id").agg(
+        F.sum("messages").alias("messages_recieved"), F.count(F.lit(1)).alias("users_recieved")
+    )
+    receiving = with_profile(receivers, profiles, seg).select(
+        "event_date", *[label.alias(name) for name, label in segment.items()], "messages_recieved", "users_recieved"
+    )
+    totals = acting.unionByName(receiving, allowMissingColumns=True).fillna(0, list(CUBE_MEASURES))
+    return stack_slices(totals, seg)

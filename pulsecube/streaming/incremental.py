@@ -41,7 +41,7 @@ from pulsecube.operators.activity import (
     partner_level,
 )
 from pulsecube.operators.app_report import feed_groups, message_groups, pair_feed_with_messages
-from pulsecube.operators.cube import stack_slices
+from pulsecube.operators.cube import segment_totals, stack_slices
 from pulsecube.operators.messenger import message_kpi_from_pairs, message_pairs
 from pulsecube.schemas import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA
 from pulsecube.sources.tables import reject_unusable
@@ -257,7 +257,7 @@ def activity_cube_current(
     partials = streams[0].read(spark).unionByName(streams[1].read(spark))
     keys = ["event_date", "user_id", *seg, "partner"]
     pairs = partials.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in CONTRIBUTION_MEASURES])
-    return stack_slices(pairs, seg)
+    return stack_slices(segment_totals(pairs, seg), seg)
 
 
 # App report rows ----------------------------------------------------------

@@ -27,7 +27,7 @@ DAY_JOBS = [
 AS_OF_JOBS = [
     "feed_kpi_trend", "feed_trend_series", "app_user_daily", "week_over_week", "week_over_week_pct",
     "week_over_week_by_source", "app_daily_report", "feed_daily_report", "activity_cube_daily_load",
-    "activity_cube_append_load", "activity_cube_catch_up",
+    "activity_cube_append_load", "activity_cube_catch_up", "kpi_hourly_alerts",
 ]
 RANGE_JOBS = [
     "activity_cube_range", "feed_kpi_by_segment_daily", "feed_kpi_by_country_source_daily",
@@ -40,6 +40,7 @@ WHOLE_TABLE_JOBS = [
     "feed_actions_validation", "message_actions_validation", "event_repeats_daily",
     "cube_history_dedupe", "cube_history_load_audit", "cube_history_missing_days",
     "user_retention_daily", "active_users_rolling_daily", "new_users_daily",
+    "user_lifecycle_weekly", "user_sessions", "active_hours_local", "activity_cube_by_receiver",
 ]
 SQL_NAME = {"activity_cube_range": "activity_cube_range"}
 
