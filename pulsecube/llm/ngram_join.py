@@ -205,14 +205,15 @@ def _with_leaders(rooted: DataFrame, leaders: int, turn: int) -> DataFrame:
         .where(F.col("a.node") != F.col("b.node")).where(similar))
 
 
-def _fragments(lists: DataFrame, docs: DataFrame, order) -> DataFrame:
-    """The fragments of all sets in ``lists``: node, fragment and grams.
+def _fragments(pairs: DataFrame, docs: DataFrame, order) -> DataFrame:
+    """The fragments of all sets in ``pairs``: node, fragment and grams.
 
     A bitmap of fixed size keeps most other sets from being cut.
     """
-    slot = F.pmod("a.node", F.lit(NODE_BITS))
+    node = F.explode(F.array("a", "b"))
+    slot = F.pmod("node", F.lit(NODE_BITS))
     bits = np.zeros((NODE_BITS >> 15, 4096), np.uint8)
-    marked = lists.groupBy(F.shiftright(slot, 15).alias("at")).agg(
+    marked = pairs.select(node.alias("node")).groupBy(F.shiftright(slot, 15).alias("at")).agg(
         F.bitmap_construct_agg(slot.bitwiseAND(32767)).alias("bits"))
     for row in marked.toLocalIterator():
         bits[row["at"]] = np.frombuffer(row["bits"], np.uint8)
@@ -234,17 +235,24 @@ def _fragments(lists: DataFrame, docs: DataFrame, order) -> DataFrame:
                 rows += [(node, fragment, part) for fragment, part in enumerate(parts) if len(part)]
             yield pd.DataFrame(rows, columns=["node", "fragment", "grams"])
 
-    return staged(
+    return (
         docs.select("text").mapInPandas(cut, "node long, fragment int, grams array<long>")
-        .dropDuplicates(["node", "fragment"]), "ngram-fragments")
+        .dropDuplicates(["node", "fragment"])
+    )
 
 
-def _links(pairs: DataFrame, fragments: DataFrame) -> DataFrame:
-    """The pairs that reach the threshold, by overlaps counted per fragment and summed."""
+def _links(pairs: DataFrame, docs: DataFrame, order) -> DataFrame:
+    """The pairs that reach the threshold, by overlaps counted per fragment and summed.
+
+    Pairs are repeated per fragment, so that both joins use the one shuffle of
+    the fragments by set and fragment.
+    """
+    fragments = _fragments(pairs, docs, order)
     left = fragments.select(F.col("node").alias("a"), "fragment", F.col("grams").alias("of_a"))
     right = fragments.select(F.col("node").alias("b"), "fragment", F.col("grams").alias("of_b"))
     overlaps = (
-        pairs.join(left, "a").join(right, ["b", "fragment"])
+        pairs.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.lit(FRAGMENTS - 1))))
+        .join(left, ["a", "fragment"]).join(right, ["b", "fragment"])
         .select("a", "b", "sizes", F.size(F.array_intersect("of_a", "of_b")).alias("shared"))
         .groupBy("a", "b", "sizes").agg(F.sum("shared").alias("shared"))
     )
@@ -265,18 +273,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         .where("low.node <> high.node").drop("low", "high"),
         "ngram-lists",
     )
-    fragments = _fragments(lists, docs, order)
     links, roots = None, None
     for turn, leaders in enumerate(LEADERS):
         pairs = staged(_with_leaders(_rooted(lists, roots), leaders, turn), "ngram-pairs")
-        found = _links(pairs, fragments)
+        found = _links(pairs, docs, order)
         links = found if links is None else links.union(found)
         roots = components(links)
     rooted = _rooted(lists, roots)
     apart = rooted.where("root <> main").select("gram", "a", F.col("root").alias("root_a")).join(
         rooted.select("gram", F.col("a").alias("b"), F.col("root").alias("root_b")), "gram")
     rest = staged(_pairs(apart.where("root_a <> root_b").where(_may_link("a", "b"))), "ngram-pairs")
-    roots = components(links.union(_links(rest, fragments)))
+    roots = components(links.union(_links(rest, docs, order)))
 
     grouped = sets.where("n > 0").join(roots, "node", "left").select(
         "doc_id", "n", "node", F.coalesce("root", "node").alias("root"))
