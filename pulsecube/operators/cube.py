@@ -3,8 +3,7 @@
 It is not a SQL CUBE. Each dimension (gender label, age band, OS; or country
 and source) gives its own slice, and the slices are stacked into one long
 table keyed by ``(event_date, merged_by, merge_category)``. There are no
-combinations and no grand total. Activity is first summed per combination of
-all dimensions; one ``groupingSets`` aggregation of these few rows gives all slices.
+combinations and no grand total. One ``groupingSets`` aggregation gives all slices.
 """
 
 from __future__ import annotations
@@ -27,19 +26,16 @@ from pulsecube.schemas import CUBE_MEASURES
 
 
 def segment_totals(pairs: DataFrame, dimensions: list[str]) -> DataFrame:
-    """Partner-level activity summed per day and combination of the dimensions.
+    """Partner-level activity as rows of cube measures, which any slice can sum.
 
-    ``users_sent`` sums the distinct recipients of every user segment (so it
-    counts sender-recipient pairs); ``users_recieved`` counts distinct
-    (receiver, segment) keys.
+    A row with a partner is one sender-recipient pair; a row without one that
+    received messages is one (receiver, segment) key.
     """
-    return pairs.groupBy("event_date", *dimensions).agg(
-        F.sum("views").alias("views"),
-        F.sum("likes").alias("likes"),
-        F.sum("recv").alias("messages_recieved"),
-        F.sum("sent").alias("messages_sent"),
-        F.count_if(F.col("partner").isNull() & (F.col("recv") > 0)).alias("users_recieved"),
-        F.count("partner").alias("users_sent"),
+    receives = F.col("partner").isNull() & (F.col("recv") > 0)
+    return pairs.select(
+        "event_date", *dimensions, "views", "likes",
+        F.col("recv").alias("messages_recieved"), F.col("sent").alias("messages_sent"),
+        receives.cast("long").alias("users_recieved"), F.col("partner").isNotNull().cast("long").alias("users_sent"),
     )
 
 
