@@ -1,8 +1,9 @@
 """Exact top-k search by inner product over quantised vectors, longest vectors first.
 
 Every component x becomes the integer floor(256 x). Candidates are searched
-by descending length. A task stops as soon as the length alone rules out a
-new result for every query (Cauchy-Schwarz). Before that, vectors are rotated
+by descending length, a chunk at a time. A chunk is skipped if the lengths
+alone rule out a new result for every query (Cauchy-Schwarz); longer vectors
+may still follow, as a task can read several files. Otherwise vectors are rotated
 so that a few coordinates hold most of their length: the partial product over
 those plus the product of the remaining lengths bounds a score, and only
 candidates whose bound reaches a query's k-th best score are scored in full.
@@ -47,26 +48,25 @@ class Best:
         self.least = np.full(len(ids), -np.inf)
         self.found = np.empty((0, 3), np.int64)  # query, score, candidate
 
-    def offer(self, ids: np.ndarray, candidates: np.ndarray, rotation: np.ndarray) -> bool:
-        """Score what may enter the results; False if no candidate of these lengths or less can."""
+    def offer(self, ids: np.ndarray, candidates: np.ndarray, rotation: np.ndarray) -> None:
+        """Score what may enter the results."""
         lengths = np.linalg.norm(candidates, axis=1)
         slack = 1e-9 * self.length * lengths.max() + 1e-6
         open_queries = np.flatnonzero(self.length * lengths.max() >= self.least - slack)
         if not len(open_queries):
-            return False
+            return
         turned = candidates @ rotation
         bound = self.head[open_queries] @ turned[:, :HEAD].T
         bound += np.outer(self.rest[open_queries], np.linalg.norm(turned[:, HEAD:], axis=1))
         near = bound >= (self.least - slack)[open_queries, None]
         rows, columns = open_queries[near.any(axis=1)], np.flatnonzero(near.any(axis=0))
         if not len(rows):
-            return True
+            return
         exact = np.float64 if self.length.max() * lengths.max() < 2**53 else np.int64
         scores = (self.queries[rows].astype(exact) @ candidates[columns].astype(exact).T).astype(np.int64)
         enters = (scores >= self.least[rows, None]) & (ids[columns] != self.ids[rows, None])
         at, of = np.nonzero(enters)
         self.keep(np.column_stack([rows[at], scores[at, of], ids[columns[of]]]))
-        return True
 
     def keep(self, new: np.ndarray) -> None:
         found = np.concatenate([self.found, new])
@@ -109,8 +109,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
             for batch in batches:
                 for start in range(0, len(batch) if len(best.ids) else 0, CHUNK):
                     part = batch[start:start + CHUNK]
-                    if not best.offer(part["vec_id"].to_numpy(np.int64), quantised(part["embedding"], width), rotation):
-                        break
+                    best.offer(part["vec_id"].to_numpy(np.int64), quantised(part["embedding"], width), rotation)
             query, score, candidate = best.found.T
             yield pd.DataFrame({"query_id": best.ids[query], "vec_id": candidate, "score": score})
 

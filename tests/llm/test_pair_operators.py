@@ -90,6 +90,29 @@ def test_exact_search_equals_brute_force(spark):
         assert sorted(map(tuple, rows)) == wanted
 
 
+def test_exact_search_in_a_task_that_reads_short_vectors_before_long_ones(spark):
+    rng = np.random.default_rng(5)
+    # Long vectors of few distinct values make the smaller files, which a task reads last.
+    found = np.concatenate([rng.normal(size=(2400, 12)) / 50, rng.integers(-3, 4, size=(2400, 12)) * 4.0])
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.minPartitionNum": "1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        usable = usable_vectors(spark.createDataFrame(
+            [(i, [float(x) for x in v]) for i, v in enumerate(found)], "vec_id long, embedding array<double>"))
+        rows = exact_topk.top_inner_products(usable, usable.where("vec_id % 400 = 0"), 5).collect()
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    whole = np.floor(256 * found).astype(np.int64)
+    wanted = []
+    for query in range(0, len(found), 400):
+        scores = whole @ whole[query]
+        order = [i for i in np.lexsort((np.arange(len(found)), -scores)) if i != query][:5]
+        wanted += [(query, rank + 1, i, scores[i]) for rank, i in enumerate(order)]
+    assert sorted(map(tuple, rows)) == wanted
+
+
 def test_projection_search_recall_and_scores(spark):
     usable, found = vectors(spark, 0.3)
     rows = projection_search.nearest(usable, usable.where("vec_id % 20 = 0"), 20).collect()
