@@ -7,7 +7,9 @@ from html.parser import HTMLParser
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
     "strike strong sub sup time tt u var wbr".split())
-UNSEEN = frozenset("script style noscript template title svg iframe object select option textarea button head".split())
+# Unseen elements that only their own end tag closes, and those that also end with the element around them.
+HELD = frozenset("script style noscript noframes template title iframe object textarea".split())
+UNSEEN = HELD | frozenset("svg select datalist option button".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
@@ -60,13 +62,13 @@ class BlockTree(HTMLParser):
         if tag == "body":
             self.unseen.clear()
         if self.unseen or tag in UNSEEN:
-            if tag in UNSEEN:
+            if tag not in INLINE and tag not in VOID:
                 self.unseen.append(tag)
         elif tag in INLINE:
             self.links += tag == "a"
             if tag == "br":
                 self.text.append(" ")
-        else:
+        elif tag != "head":  # what a head may hold is unseen by itself, so it matters not where the head ends
             self.end_block()
             if tag in ENDS_PARAGRAPH:
                 self.close_open({"p"}, ENDS_PARAGRAPH - {"p"} | {"li", "td", "th"})
@@ -80,13 +82,24 @@ class BlockTree(HTMLParser):
                 self.open.append(len(self.tags) - 1)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in VOID or tag not in UNSEEN:
+        if tag in VOID or tag not in UNSEEN and "svg" not in self.unseen:
             self.handle_starttag(tag, attrs)
 
+    def ends_unseen(self, tag: str) -> bool:
+        """Whether the end tag of an element around the unseen ones closes them too."""
+        if tag == "head":
+            return self.tags[-1] in ("page", "html")
+        return HELD.isdisjoint(self.unseen) and any(self.tags[at] == tag for at in self.open)
+
     def handle_endtag(self, tag: str) -> None:
+        if self.unseen and tag not in self.unseen and self.ends_unseen(tag):
+            self.unseen.clear()
         if self.unseen:
-            if tag in self.unseen:
+            if tag in UNSEEN and tag in self.unseen:
                 del self.unseen[self.unseen.index(tag):]
+            elif tag in self.unseen:
+                while self.unseen.pop() != tag:
+                    pass
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag not in INLINE:

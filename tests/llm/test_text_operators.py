@@ -9,6 +9,7 @@ import pytest
 import tiktoken
 
 from pulsecube.llm import byte_bpe, chat_format, mixing, page_text, site_quality, toxicity, warc_derivatives
+from pulsecube.llm.dom import BlockTree
 
 DOCS = "doc_id long, text string, source string, lang string, `passes` int"
 ODD_TEXTS = [None, "", " \n\t ", "one", "  spaces   in  a row ", "don't stop'll", "日本語 ébène ß😀", "a" * 5000, "x\x00y\x1c z", "12345 6 !!!"]
@@ -164,5 +165,20 @@ def test_main_text_without_the_rest_of_the_page(spark):
     assert sum(a == b for a, b in zip(page_text.main_texts(composed, forest), wanted)) >= 0.9 * len(composed)
 
 
+@pytest.mark.parametrize("html, texts", [
+    ("<p>a<datalist><option value=x></datalist><p>b", ["a", "b"]),
+    ("<html><head><title>t</title><meta charset=utf-8><p>a<p>b", ["a", "b"]),
+    ("<head><title>t</title>a<div>b</div>", ["a", "b"]),
+    ("<head><title>t</head><p>a", ["a"]),
+    ("<div><option>x</div><p>a", ["a"]),
+    ("<div><button><div>x</div>y</div><p>a", ["a"]),
+    ("<div><button><div>x</div>y</button>a</div>b", ["a", "b"]),
+    ("<div><select><option>x<option>y</select>a<svg><g><path/></g><title>x</title></svg>b</div>", ["ab"]),
+    ("<div><textarea>x</div></head>y</textarea>a</div>", ["a"]),
+])
+def test_unseen_elements_without_end_tag_do_not_hide_the_rest_of_a_page(html, texts):
+    assert [text for _, text, _ in BlockTree(html).blocks] == texts
+
+
 def test_tokenizer_folder_comes_from_the_environment():
     assert byte_bpe.rank_path() == os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)
