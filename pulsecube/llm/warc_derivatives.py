@@ -7,7 +7,9 @@ metadata record in WARC-Concurrent-To. Record ids follow from the response's
 id, so a repeated run writes the same records.
 
 Records of other types have no derivatives. A response with an empty or
-missing payload gives an empty text. Bytes that are no WARC record give one
+missing payload gives an empty text. The text is that of the page without its
+transfer and content encodings; ``problem`` names an encoding that could not
+be undone. Digests are those of the payload as stored. Bytes that are no WARC record give one
 row without a type that says so in ``problem``; null records give nothing.
 Repeated records are derived each time.
 """
@@ -18,6 +20,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,6 +33,8 @@ Headers = list[tuple[str, str]]
 COLUMNS = ("record_id", "warc_type", "refers_to", "target_uri", "warc_date", "payload_digest", "block_digest",
            "record", "problem")
 
+CHUNK_SIZE = re.compile(rb"[ \t]*([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+
 
 def digest(data: bytes) -> str:
     """SHA-1 in the form that WARC files use."""
@@ -54,6 +59,71 @@ def written(headers: Headers, block: bytes) -> bytes:
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + b"\r\n\r\n"
 
 
+def dechunked(data: bytes) -> tuple[bytes, bool]:
+    """The content of a chunked body, and whether its last chunk is there."""
+    parts, at = [], 0
+    while size := CHUNK_SIZE.match(data, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts), True
+        parts.append(data[size.end():size.end() + length])
+        at = size.end() + length + 2
+    if not parts:
+        raise ValueError("not chunked")
+    return b"".join(parts), False
+
+
+def inflated(data: bytes) -> tuple[bytes, bool]:
+    """The content of gzip members, zlib data or bare deflate data, and whether it ends properly."""
+    wrapped = data[:2] == b"\x1f\x8b" or data[0] & 15 == 8 and int.from_bytes(data[:2]) % 31 == 0
+    parts = []
+    while data:
+        stream = zlib.decompressobj(47 if wrapped else -15)
+        for at in range(0, len(data), 1024):  # in pieces, to keep what comes before a damaged place
+            try:
+                parts.append(stream.decompress(data[at:at + 1024]))
+            except zlib.error:
+                if not any(parts):
+                    raise
+                return b"".join(parts), False
+            if stream.eof:
+                break
+        if not stream.eof:
+            return b"".join(parts), False
+        rest = stream.unused_data + data[at + 1024:]
+        data = rest if rest[:2] == b"\x1f\x8b" else b""
+    return b"".join(parts), True
+
+
+UNDO = {"chunked": dechunked, "gzip": inflated, "x-gzip": inflated, "deflate": inflated}
+
+
+def without_encodings(payload: bytes, http: Headers) -> tuple[bytes, list[str]]:
+    """The payload as it was before it was encoded for sending, and what was wrong with its encodings.
+
+    Archives may hold decoded payloads under the headers they were sent with,
+    so a payload that is not in a stated encoding stays as it is.
+    """
+    problems = []
+    stated = [name.strip().lower() for kind in ("content-encoding", "transfer-encoding")
+              for key, value in http if key.lower() == kind for name in value.split(",")]
+    for name in reversed(stated):
+        if not payload or name in ("", "identity"):
+            continue
+        if name not in UNDO:
+            try:
+                payload.decode()
+            except UnicodeDecodeError:
+                payload = b""
+            return payload, [*problems, f"unknown encoding {name}"]
+        try:
+            payload, complete = UNDO[name](payload)
+            problems += [] if complete else [f"incomplete {name} data"]
+        except (ValueError, zlib.error):
+            problems.append(f"not {name} as stated")
+    return payload, problems
+
+
 def visible_text(payload: bytes, content_type: str) -> str:
     """Text of a payload: the blocks of an HTML page, plain text as it is, nothing for other types."""
     charset = re.search(r"charset=\"?([\w-]+)", content_type)
@@ -77,7 +147,10 @@ def derived(record: bytes) -> list[tuple]:
     stated = field(headers, "Content-Length", "")
     block = rest[:int(stated)] if stated.isdecimal() else rest.removesuffix(b"\r\n\r\n")
     status, http, payload = split_headers(block)
-    problem = "shorter than its Content-Length" if stated.isdecimal() and len(block) < int(stated) else None
+    content, problems = without_encodings(payload, http)
+    if stated.isdecimal() and len(block) < int(stated):
+        problems.insert(0, "shorter than its Content-Length")
+    problem = "; ".join(problems) or None
     uri, date = field(headers, "WARC-Target-URI"), field(headers, "WARC-Date")
 
     def build(kind: str, content_type: str, content: bytes, *more: tuple[str, str]) -> tuple:
@@ -91,7 +164,7 @@ def derived(record: bytes) -> list[tuple]:
     facts = [("source-payload-digest", digest(payload)), ("http-status", status)]
     facts += [(f"source-header-{key}", value) for key, value in headers] + [(f"http-header-{key}", value) for key, value in http]
     metadata = build("metadata", "application/warc-fields", "".join(f"{key}: {value}\r\n" for key, value in facts).encode())
-    text = visible_text(payload, field(http, "Content-Type", ""))
+    text = visible_text(content, field(http, "Content-Type", ""))
     return [metadata, build("conversion", "text/plain; charset=utf-8", text.encode("utf-8", "replace"), ("WARC-Concurrent-To", metadata[0]))]
 
 

@@ -1,9 +1,11 @@
 """Mixing, tokens, toxicity, site quality, chat formats, archives and page text on small rows made for the tests."""
 
+import gzip
 import hashlib
 import os
 import random
 import re
+import zlib
 
 import pytest
 import tiktoken
@@ -145,6 +147,40 @@ def test_archive_derivatives_keep_links_and_digests(spark):
     assert b"http-header-X-Own: 1" in bytes(rows[1, "metadata"]["record"])
 
 
+def test_archive_texts_are_free_of_transfer_and_content_encodings():
+    page = "<p>One é<p>two".encode() + b" more" * 2000
+    text = "One é\ntwo" + " more" * 2000
+    bare = zlib.compressobj(wbits=-15)
+    bare = bare.compress(page) + bare.flush()
+    packed = gzip.compress(page)
+
+    def chunked(data):
+        parts = [data[at:at + 30] for at in range(0, len(data), 30)]
+        return b"".join(b"%X;x=1\r\n%s\r\n" % (len(part), part) for part in parts) + b"0\r\n\r\n"
+
+    # Made-up responses; some are cut off, or not encoded as their headers say.
+    for headers, payload, wanted, problem in [
+        ("Transfer-Encoding: chunked", chunked(page), text, None),
+        ("Content-Encoding: gzip\r\nTransfer-Encoding: chunked", chunked(packed), text, None),
+        ("transfer-encoding: GZIP, chunked", chunked(packed), text, None),
+        ("Content-Encoding: gzip", gzip.compress(page[:50]) + gzip.compress(page[50:]), text, None),
+        ("Content-Encoding: deflate", zlib.compress(page), text, None),
+        ("Content-Encoding: deflate", bare, text, None),
+        ("Content-Encoding: gzip", page, text, "not gzip as stated"),
+        ("Transfer-Encoding: chunked", page, text, "not chunked as stated"),
+        ("Transfer-Encoding: chunked", chunked(page)[:-5], text, "incomplete chunked data"),
+        ("Content-Encoding: gzip", packed[:-8], text, "incomplete gzip data"),
+        ("Content-Encoding: br", b"\x8b\xff\x00", "", "unknown encoding br"),
+        ("Content-Encoding: gzip", b"", "", None),
+    ]:
+        http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n{headers}\r\n\r\n".encode() + payload
+        record = warc_derivatives.written([("WARC-Type", "response"), ("WARC-Record-ID", "<urn:x:1>")], http)
+        rows = [dict(zip(warc_derivatives.COLUMNS, row)) for row in warc_derivatives.derived(record)]
+        block = warc_derivatives.split_headers(rows[1]["record"])[2].removesuffix(b"\r\n\r\n")
+        assert (block.decode(), rows[1]["problem"]) == (wanted, problem)
+        assert rows[1]["payload_digest"] == warc_derivatives.digest(payload)
+
+
 def test_main_text_without_the_rest_of_the_page(spark):
     long = "Some words of the article that go on for a while, " * 5
     page = (f"<html><head><title>T</title><style>p{{}}</style></head><body><nav><ul><li><a href='/'>Home</a></ul></nav>"
