@@ -31,6 +31,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,7 @@ from pulsecube.llm.staging import staged, table
 WORDS = 5
 COUNTERS = 1 << 22
 COUNTER_SLICES = 64
+ADDED_AT_ONCE = 64
 FRAGMENTS = 4
 LEADERS = (8, 16)
 NODE_BITS = 1 << 26
@@ -94,7 +96,7 @@ def _described(docs: DataFrame) -> DataFrame:
     """A row per document (doc_id, n, node) and rows with counts of how many sets hold an n-gram."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts, seen = np.zeros(COUNTERS, np.uint32), set()
+        counts, seen, task = np.zeros(COUNTERS, np.uint32), set(), TaskContext.get().partitionId()
         for batch in batches:
             sizes, nodes = [], []
             for text in batch["text"]:
@@ -105,15 +107,17 @@ def _described(docs: DataFrame) -> DataFrame:
                 if node not in seen:
                     seen.add(node)
                     counts[hashes & np.uint64(COUNTERS - 1)] += 1
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "n": sizes, "node": nodes, "slice": None, "counts": None})
+            yield pd.DataFrame({
+                "doc_id": batch["doc_id"], "n": sizes, "node": nodes, "slice": None, "task": None, "counts": None})
         for at, part in enumerate(np.split(counts, COUNTER_SLICES)):
             if part.any():
-                yield pd.DataFrame({"doc_id": [None], "n": None, "node": None, "slice": at, "counts": part.tobytes()})
+                yield pd.DataFrame({
+                    "doc_id": [None], "n": None, "node": None, "slice": at, "task": task, "counts": part.tobytes()})
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return staged(
         docs.select("doc_id", "text").mapInPandas(
-            describe, f"doc_id {id_type}, n int, node long, slice int, counts binary"), "ngram-sets")
+            describe, f"doc_id {id_type}, n int, node long, slice int, task int, counts binary"), "ngram-sets")
 
 
 class GlobalOrder:
@@ -132,14 +136,28 @@ class GlobalOrder:
         return np.sort(classes << 55 | (hashes >> np.uint64(9)).astype(np.int64))
 
 
-def _global_order(described: DataFrame) -> GlobalOrder:
+def _added(parts: DataFrame) -> DataFrame:
+    """The sum of each slice's counts (slice, task, counts), taken over at most ``ADDED_AT_ONCE`` parts at a time."""
+    width = COUNTERS // COUNTER_SLICES
+
     def add(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(part, np.uint32).astype(np.uint64) for part in parts["counts"])
-        return pd.DataFrame({"slice": [key[0]], "counts": [total.tobytes()]})
+        total = np.zeros(width, np.uint64)
+        for part in parts["counts"]:
+            total += np.frombuffer(part, np.uint32 if len(part) == 4 * width else np.uint64)
+        return pd.DataFrame({"slice": [key[0]], "task": [key[1]], "counts": [total.tobytes()]})
+
+    last = parts.agg(F.max("task")).first()[0] or 0
+    while True:
+        group = F.floor(F.col("task") / ADDED_AT_ONCE).cast("int").alias("task")
+        parts = parts.groupBy("slice", group).applyInPandas(add, "slice int, task int, counts binary")
+        last //= ADDED_AT_ONCE
+        if not last:
+            return parts
 
+
+def _global_order(described: DataFrame) -> GlobalOrder:
     counts = np.zeros((COUNTER_SLICES, COUNTERS // COUNTER_SLICES), np.uint64)
-    summed = described.where("slice is not null").select("slice", "counts").groupBy("slice")
-    for row in summed.applyInPandas(add, "slice int, counts binary").toLocalIterator():
+    for row in _added(described.where("slice is not null").select("slice", "task", "counts")).toLocalIterator():
         counts[row["slice"]] = np.frombuffer(row["counts"], np.uint64)
     return GlobalOrder(counts.ravel())
 

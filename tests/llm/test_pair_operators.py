@@ -62,6 +62,21 @@ def test_near_duplicates_of_nothing(spark):
     assert sorted(r["component_id"] or -1 for r in ngram_join.near_duplicates(nulls).collect()) == [-1, 3, 3]
 
 
+def test_ngram_counts_are_added_in_groups_that_do_not_grow_with_the_tasks(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "ADDED_AT_ONCE", 3)
+    docs = spark.createDataFrame([(i, f"a b c d e{i % 7}") for i in range(40)], "doc_id long, text string").repartition(11)
+    described = ngram_join._described(docs)
+    parts = described.where("slice is not null").select("slice", "task", "counts")
+    wanted = {}
+    for row in parts.collect():
+        wanted[row["slice"]] = wanted.get(row["slice"], 0) + np.frombuffer(row["counts"], np.uint32).astype(np.uint64)
+    added = ngram_join._added(parts)
+    assert added._jdf.queryExecution().logical().toString().count("FlatMapGroupsInPandas") == 3  # 11, 4, 2, 1 parts
+    rows = added.collect()
+    assert len(rows) == len(wanted)
+    assert all((np.frombuffer(row["counts"], np.uint64) == wanted[row["slice"]]).all() for row in rows)
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (129, 101)]
     roots = {r["node"]: r["root"] for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
