@@ -17,9 +17,11 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import os
+import threading
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from contextlib import contextmanager
 from itertools import chain
 
 import pandas as pd
@@ -37,6 +39,7 @@ KEPT_STATES = 200_000
 KEPT_PIECES = 300_000
 TEXTS_AT_ONCE = 500
 LOOKAHEAD = 32
+IDLE_SECONDS = 1.0
 
 
 class Vocabulary:
@@ -49,6 +52,7 @@ class Vocabulary:
         # Every beginning of a token, mapped to itself so that states share one copy.
         self.beginnings = {token[:end]: token[:end] for token in self.rank for end in range(1, len(token) + 1)}
         self.halves: dict[int, tuple[int, int] | None] = {}
+        self.edges: tuple[dict[int, list[tuple[int, float]]], ...] = ({}, {})
         self.stable_pairs: dict[int, bool] = {}
 
     def split(self, token: int) -> tuple[int, int] | None:
@@ -67,13 +71,14 @@ class Vocabulary:
 
     def edge(self, token: int, side: int) -> list[tuple[int, float]]:
         """Tokens that touch one border of ``token`` while it is built, each with the rank that ends it."""
-        found, ends = [], float("inf")
-        while True:
-            found.append((token, ends))
+        known = self.edges[side].get(token)
+        if known is None:
             halves = self.split(token)
-            if halves is None:
-                return found
-            ends, token = token, halves[side]
+            known = [(token, float("inf"))]
+            if halves:
+                known += [(part, min(ends, token)) for part, ends in self.edge(halves[side], side)]
+            self.edges[side][token] = known
+        return known
 
     def stable(self, left: int, right: int) -> bool:
         """Whether BPE leaves ``left`` and ``right`` side by side.
@@ -85,12 +90,19 @@ class Vocabulary:
         if pair not in self.stable_pairs:
             if len(self.stable_pairs) > KEPT_STATES:
                 self.stable_pairs.clear()
-            self.stable_pairs[pair] = not any(
-                (rank := self.merged(a, b)) is not None and rank < a_ends and rank <= b_ends
-                for a, a_ends in self.edge(left, 1) for b, b_ends in self.edge(right, 0)
-            )
+            self.stable_pairs[pair] = self.stays_apart(left, right)
         return self.stable_pairs[pair]
 
+    def stays_apart(self, left: int, right: int) -> bool:
+        rank_of, bytes_of = self.rank.get, self.bytes_of
+        for a, a_ends in self.edge(left, 1):
+            start = bytes_of[a]
+            for b, b_ends in self.edge(right, 0):
+                rank = rank_of(start + bytes_of[b])
+                if rank is not None and rank < a_ends and rank <= b_ends:
+                    return False
+        return True
+
 
 class Encoder:
     """The transducer over a vocabulary.
@@ -184,9 +196,31 @@ def decode_stream(vocabulary: Vocabulary, ids: Iterable[Iterable[int]]) -> Itera
     yield characters.decode(b"", final=True)
 
 
-@lru_cache(maxsize=2)
-def _encoder(rank_file: bytes) -> Encoder:
-    return Encoder(Vocabulary(rank_file))
+_kept: dict[bytes, tuple[Encoder, threading.Timer]] = {}  # of this Python worker
+
+
+def _forget() -> None:
+    _kept.clear()
+    gc.collect()
+
+
+@contextmanager
+def _worker_encoder(rank_file: bytes) -> Iterator[Encoder]:
+    """The encoder of this worker, with what it learned in earlier tasks.
+
+    Spark keeps workers for other jobs. So the encoder's memory is given back
+    as soon as no task has followed for ``IDLE_SECONDS``.
+    """
+    encoder, waiting = _kept.pop(rank_file, None) or (Encoder(Vocabulary(rank_file)), None)
+    if waiting:
+        waiting.cancel()
+    try:
+        yield encoder
+    finally:
+        waiting = threading.Timer(IDLE_SECONDS, _forget)
+        waiting.daemon = True
+        _kept[rank_file] = encoder, waiting
+        waiting.start()
 
 
 def with_ids(docs: DataFrame, rank_file: str, column: str = "ids", decoded: str | None = None) -> DataFrame:
@@ -201,15 +235,15 @@ def with_ids(docs: DataFrame, rank_file: str, column: str = "ids", decoded: str
     docs = docs.drop(*[field.name for field in added])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(ranks.value)
-        for batch in batches:
-            for start in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(start, TEXTS_AT_ONCE)
-                each = [encoder.encode(text.as_py()) for text in part.column("text")]
-                columns = [*part.columns, pa.array(each, pa.list_(pa.int32()))]
-                if decoded:
-                    columns.append(pa.array(["".join(decode_stream(encoder.vocabulary, (ids,))) for ids in each], pa.string()))
-                yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, *(field.name for field in added)])
+        with _worker_encoder(ranks.value) as encoder:
+            for batch in batches:
+                for start in range(0, len(batch), TEXTS_AT_ONCE):
+                    part = batch.slice(start, TEXTS_AT_ONCE)
+                    each = [encoder.encode(text.as_py()) for text in part.column("text")]
+                    columns = [*part.columns, pa.array(each, pa.list_(pa.int32()))]
+                    if decoded:
+                        columns.append(pa.array(["".join(decode_stream(encoder.vocabulary, (ids,))) for ids in each], pa.string()))
+                    yield pa.RecordBatch.from_arrays(columns, names=[*part.schema.names, *(field.name for field in added)])
 
     return docs.mapInArrow(encode, T.StructType([*docs.schema.fields, *added]))
 
@@ -220,9 +254,10 @@ def with_text(encoded: DataFrame, rank_file: str, ids: str = "ids", column: str
 
     @F.pandas_udf("string")
     def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        vocabulary = _encoder(ranks.value).vocabulary
-        for each in columns:
-            yield each.map(lambda found: "".join(decode_stream(vocabulary, () if found is None else (found.tolist(),))))
+        with _worker_encoder(ranks.value) as encoder:
+            vocabulary = encoder.vocabulary
+            for each in columns:
+                yield each.map(lambda found: "".join(decode_stream(vocabulary, () if found is None else (found.tolist(),))))
 
     return encoded.withColumn(column, decode(ids))
 

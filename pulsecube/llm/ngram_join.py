@@ -26,70 +26,42 @@ frequencies come from a table of fixed size that counts all documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulsecube.llm.components import components
 from pulsecube.llm.staging import staged, table
+from pulsecube.llm.words import run_hashes, spread, word_hashes
 
 WORDS = 5
 COUNTERS = 1 << 22
 COUNTER_SLICES = 64
 ADDED_AT_ONCE = 64
 FRAGMENTS = 4
-LEADERS = (8, 16)
+LEADERS = (8, 64)
+MEMBERS_AT_ONCE = 4096
 NODE_BITS = 1 << 26
 
-_LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
-_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-_BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
-_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
-_powers = np.ones((2, 1), np.uint64)
-
-
-def _spread(values: np.ndarray) -> np.ndarray:
-    values = (values ^ (values >> np.uint64(32))) * _MIX
-    return values ^ (values >> np.uint64(29))
-
-
-def _base_powers(length: int) -> np.ndarray:
-    """Powers of the hash base and of its inverse, at least ``length`` of each."""
-    global _powers
-    if _powers.shape[1] < length:
-        factors = np.empty((2, 2 * length), np.uint64)
-        factors[:, 0] = 1
-        factors[:, 1:] = [[_BASE], [_BASE_INVERSE]]
-        _powers = np.multiply.accumulate(factors, axis=1)
-    return _powers
+_SEPARATORS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_OTHER_START = np.uint64(0xD6E8FEB86659FD93)
 
 
 def ngram_hashes(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the n-grams of a whole text."""
-    data = np.frombuffer((text or "").encode("utf-8", "replace").translate(_LOWER), np.uint8)
-    inside = np.concatenate([[False], ~_SPACE[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    powers, inverse = _base_powers(len(data) + 1)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[:len(data)])])
-    each = _spread((sums[ends] - sums[starts]) * inverse[starts])
-    width = min(words, len(each))
-    grams = np.full(len(each) - width + 1, width, np.uint64)
-    for at in range(width):
-        grams = grams * _BASE + each[at:at + len(grams)]
-    return np.unique(_spread(grams))
+    each = word_hashes(text, _SEPARATORS)
+    return np.unique(run_hashes(each, min(words, len(each)))) if len(each) else each
 
 
 def set_key(hashes: np.ndarray) -> int:
     """One number that is equal for equal sets."""
-    return int(_spread(hashes + _MIX).sum(dtype=np.uint64).astype(np.int64)) if len(hashes) else 0
+    return int(spread(hashes + _OTHER_START).sum(dtype=np.uint64).astype(np.int64)) if len(hashes) else 0
 
 
 def _described(docs: DataFrame) -> DataFrame:
@@ -187,10 +159,33 @@ def _first_ngrams(docs: DataFrame, order) -> DataFrame:
     return docs.select("text").mapInArrow(emit, "gram long, node long, n int, place int")
 
 
-def _may_link(a: str, b: str):
-    """Whether two sets can reach the threshold if their first common n-gram is at these places."""
-    most = F.least(F.col(f"{a}.n") - F.col(f"{a}.place"), F.col(f"{b}.n") - F.col(f"{b}.place"))
-    return 9 * most >= 4 * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+def _candidate_lists(first: DataFrame) -> DataFrame:
+    """Sets that share a first n-gram: list (its key), members, node, n and place.
+
+    Near copies share many n-grams, each with the same sets. Such n-grams make
+    one list, in which a set has its earliest place. Lists are the same if
+    number, smallest, largest and two sums of 36-bit hashes of their sets are.
+    """
+    sharing, mixed = Window.partitionBy("gram"), F.xxhash64("node")
+    return staged(
+        first.select(
+            "node", "n", "place",
+            F.struct(
+                F.count(F.lit(1)).over(sharing).alias("members"), F.min("node").over(sharing).alias("low"),
+                F.max("node").over(sharing).alias("high"),
+                F.sum(F.shiftrightunsigned(mixed, 28)).over(sharing).alias("upper"),
+                F.sum(mixed.bitwiseAND((1 << 36) - 1)).over(sharing).alias("lower"),
+            ).alias("list"))
+        .where("list.low <> list.high")
+        .groupBy("list", "node").agg(F.min("n").alias("n"), F.min("place").alias("place"))
+        .select(F.xxhash64("list").alias("key"), "list.members", F.struct("node", "n", "place").alias("a")),
+        "ngram-lists")
+
+
+def _may_link() -> Column:
+    """Whether sets a and b can reach the threshold if their first common n-gram is at these places."""
+    most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    return 9 * most >= 4 * (F.col("a.n") + F.col("b.n"))
 
 
 def _pairs(candidates: DataFrame) -> DataFrame:
@@ -201,26 +196,54 @@ def _pairs(candidates: DataFrame) -> DataFrame:
 
 
 def _rooted(lists: DataFrame, roots: DataFrame | None) -> DataFrame:
-    """The lists that still span components: gram, members, a, its root and the list's most common root."""
+    """The lists that still span components: key, members, a, its root and the list's most common root."""
     root = F.col("a.node") if roots is None else F.coalesce("root", "a.node")
     rows = lists if roots is None else lists.join(roots, F.col("a.node") == F.col("node"), "left")
-    rows = rows.select("gram", "members", "a", root.alias("root"))
-    spans = rows.groupBy("gram").agg(F.mode("root").alias("main"), F.min("root").alias("low"), F.max("root").alias("high"))
-    return staged(rows.join(spans.where("low <> high").select("gram", "main"), "gram"), "ngram-rooted")
+    rows = rows.select("key", "members", "a", root.alias("root"))
+    spans = (
+        rows.groupBy("key", "root").agg(F.count(F.lit(1)).alias("sets"))
+        .groupBy("key").agg(F.max(F.struct("sets", "root")).alias("most"), F.count(F.lit(1)).alias("roots"))
+        .where("roots > 1").select("key", F.col("most.root").alias("main"))
+    )
+    return staged(rows.join(spans, "key"), "ngram-rooted")
 
 
 def _with_leaders(rooted: DataFrame, leaders: int, turn: int) -> DataFrame:
-    """Sets outside the main component of the longest list they are in, paired with some members of it."""
+    """Sets outside the main component of the longest list they are in, paired with some members of it.
+
+    A set with few rarer n-grams before the shared one differs little from the
+    others, so those lead first. Later turns try others by chance.
+    """
     longest = (
-        rooted.where("root <> main").groupBy("a.node").agg(F.max(F.struct("members", "gram", "a")).alias("of"))
-        .select("of.gram", "of.a")
+        rooted.where("root <> main").groupBy("a.node").agg(F.max(F.struct("members", "key", "a")).alias("of"))
+        .select("of.key", "of.a")
     )
-    order = Window.partitionBy("gram").orderBy(F.col("root") != F.col("main"), F.xxhash64("a.node", F.lit(turn)))
+    chance = F.xxhash64("a.node", F.lit(turn))
+    order = Window.partitionBy("key").orderBy(F.col("root") != F.col("main"), *([chance] if turn else ["a.place", chance]))
     leading = rooted.withColumn("turn", F.row_number().over(order)).where(F.col("turn") <= leaders)
-    similar = 5 * F.least("a.n", "b.n") >= 4 * F.greatest("a.n", "b.n")
     return _pairs(
-        longest.join(leading.select("gram", F.col("a").alias("b")), "gram")
-        .where(F.col("a.node") != F.col("b.node")).where(similar))
+        longest.join(leading.select("key", F.col("a").alias("b")), "key")
+        .where(F.col("a.node") != F.col("b.node")).where(_may_link()))
+
+
+def _all_apart(rooted: DataFrame) -> DataFrame:
+    """Every pair of a list in different components that can still reach the threshold.
+
+    The smaller set of such a pair has the common n-gram within its first
+    ninth, and the sizes differ by at most a quarter. So only early members
+    look for partners, and only in their own and the next band of sizes. Long
+    lists are dealt over several keys.
+    """
+    band = F.floor(F.log("a.n") / math.log(1.25) + 1e-9).cast("int")
+    deals = F.ceil(F.col("members") / MEMBERS_AT_ONCE).cast("int")
+    smaller = rooted.where(9 * F.col("a.place") <= F.col("a.n")).select(
+        "key", "a", "root", F.explode(F.array(band, band + 1)).alias("band"), deals.alias("deals")
+    ).select("key", "band", F.explode(F.sequence(F.lit(0), F.col("deals") - 1)).alias("deal"), "a", F.col("root").alias("root_a"))
+    larger = rooted.select(
+        "key", band.alias("band"), F.pmod(F.xxhash64("a.node"), deals).cast("int").alias("deal"),
+        F.col("a").alias("b"), F.col("root").alias("root_b"))
+    return _pairs(
+        smaller.join(larger, ["key", "band", "deal"]).where("root_a <> root_b and a.n <= b.n").where(_may_link()))
 
 
 def _fragments(pairs: DataFrame, docs: DataFrame, order) -> DataFrame:
@@ -283,24 +306,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = described.where("slice is null").select("doc_id", "n", "node")
     order = docs.sparkSession.sparkContext.broadcast(_global_order(described))
 
-    sharing = Window.partitionBy("gram")
-    lists = staged(
-        _first_ngrams(docs, order).select("gram", F.struct("node", "n", "place").alias("a"))
-        .withColumn("low", F.min("a").over(sharing)).withColumn("high", F.max("a").over(sharing))
-        .withColumn("members", F.count(F.lit(1)).over(sharing))
-        .where("low.node <> high.node").drop("low", "high"),
-        "ngram-lists",
-    )
+    lists = _candidate_lists(_first_ngrams(docs, order))
     links, roots = None, None
     for turn, leaders in enumerate(LEADERS):
         pairs = staged(_with_leaders(_rooted(lists, roots), leaders, turn), "ngram-pairs")
         found = _links(pairs, docs, order)
         links = found if links is None else links.union(found)
         roots = components(links)
-    rooted = _rooted(lists, roots)
-    apart = rooted.where("root <> main").select("gram", "a", F.col("root").alias("root_a")).join(
-        rooted.select("gram", F.col("a").alias("b"), F.col("root").alias("root_b")), "gram")
-    rest = staged(_pairs(apart.where("root_a <> root_b").where(_may_link("a", "b"))), "ngram-pairs")
+    rest = staged(_all_apart(_rooted(lists, roots)), "ngram-pairs")
     roots = components(links.union(_links(rest, docs, order)))
 
     grouped = sets.where("n > 0").join(roots, "node", "left").select(

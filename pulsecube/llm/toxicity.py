@@ -16,6 +16,7 @@ toxic labels (0.25 without labels).
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,18 +35,48 @@ LEAST_TEXTS = 10
 LEAST_RATIO = 1.0
 LENGTH = 5.0
 TRAINING_ROWS = 12_000
+TEXT_BLOCK = 1 << 16
 
+_SPACE = re.compile(r"\s")
 
-def hashed_grams(text: str | None) -> np.ndarray:
-    """A number below 2**HASH_BITS for every n-gram of the text, in order, repeats included."""
-    data = f"  {' '.join((text or '').lower().split())}  ".encode("utf-8", "replace")
-    single = np.frombuffer(data, np.uint8).astype(np.uint64)
-    if len(single) < GRAM_BYTES:
-        return np.empty(0, np.int64)
-    pairs = single[:-1] | single[1:] << np.uint64(8)
-    grams = pairs[:-4] | pairs[2:-2] << np.uint64(16) | pairs[4:] << np.uint64(32)
-    grams *= np.uint64(0x9E3779B97F4A7C15)
-    return (grams >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+
+def _normal_bytes(text: str) -> Iterator[bytes]:
+    """The text in lower case with single spaces, two at each end, in parts that overlap by an n-gram less a byte.
+
+    Texts are cut at white space, so that words are never changed by a cut.
+    """
+    start, before = 0, b"  "
+    while True:
+        cut = _SPACE.search(text, start + TEXT_BLOCK)
+        end = cut.start() if cut else len(text)
+        words = " ".join(text[start:end].lower().split()).encode("utf-8", "replace")
+        data = before + words + b" " * (bool(words) + (end == len(text)))
+        yield data
+        if end == len(text):
+            return
+        start, before = end, data[1 - GRAM_BYTES:]
+
+
+def hashed_grams(text: str | None, wanted: np.ndarray | None = None) -> np.ndarray:
+    """Sorted distinct numbers below 2**HASH_BITS of the text's n-grams.
+
+    ``wanted`` may say for each number whether it counts. The text is worked
+    through in blocks, so a very long one needs little memory of its own.
+    """
+    found = []
+    for data in _normal_bytes(text or ""):
+        for start in range(0, max(1, len(data) - GRAM_BYTES + 1), TEXT_BLOCK):
+            single = np.frombuffer(data[start:start + TEXT_BLOCK + GRAM_BYTES - 1], np.uint8).astype(np.uint64)
+            if len(single) < GRAM_BYTES:
+                continue
+            pairs = single[:-1] | single[1:] << np.uint64(8)
+            grams = pairs[:-4] | pairs[2:-2] << np.uint64(16) | pairs[4:] << np.uint64(32)
+            grams *= np.uint64(0x9E3779B97F4A7C15)
+            grams = (grams >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+            found.append(np.unique(grams if wanted is None else grams[wanted[grams]]))
+    if len(found) == 1:
+        return found[0]
+    return np.unique(np.concatenate(found)) if found else np.empty(0, np.int64)
 
 
 @dataclass
@@ -56,10 +87,12 @@ class NgramModel:
     weights: np.ndarray
     intercept: float
 
+    def __post_init__(self):
+        self.telling = self.ratios != 0
+
     def score(self, text: str | None) -> float:
         """Probability that the text is toxic."""
-        grams = hashed_grams(text)
-        grams = np.unique(grams[self.ratios[grams] != 0])
+        grams = hashed_grams(text, self.telling)
         values = self.ratios[grams]
         length = math.sqrt(values @ values) or 1.0
         margin = self.intercept + LENGTH * float(values @ self.weights[grams]) / length
@@ -71,7 +104,7 @@ def log_count_ratios(texts: DataFrame) -> np.ndarray:
 
     @F.pandas_udf("array<int>")
     def distinct_grams(column: pd.Series) -> pd.Series:
-        return column.map(lambda text: np.unique(hashed_grams(text)).astype(np.int32))
+        return column.map(lambda text: hashed_grams(text).astype(np.int32))
 
     counts = (
         texts.select("label", F.explode(distinct_grams("text")).alias("gram"))
@@ -112,10 +145,11 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", most_rows: i
     place = np.zeros(1 << HASH_BITS, np.int32)
     place[kept] = np.arange(len(kept))
 
+    telling = ratios != 0
+
     @F.udf(VectorUDT())
     def features(text):
-        grams = hashed_grams(text)
-        grams = np.unique(grams[ratios[grams] != 0])
+        grams = hashed_grams(text, telling)
         values = ratios[grams]
         return SparseVector(len(kept) + 1, place[grams], values * LENGTH / (math.sqrt(values @ values) or 1.0))
 
