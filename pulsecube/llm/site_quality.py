@@ -1,7 +1,10 @@
 """Document quality from a text classifier and the record of the site a document comes from.
 
-A logistic regression over a few measures of the text gives each document's
-evidence, as log odds without the prior of its training labels. Sites form a
+The words of labelled texts are counted per class in one half of the training
+rows; the mean log ratio of a text's distinct words is one measure, beside
+surface measures such as repetition and symbols. A logistic regression fitted
+to the other half weighs them and gives each document's evidence, as log odds
+without the prior of its training labels. Sites form a
 hierarchy (host, then path). Each site's share of good documents is estimated
 from all its documents and shrunk towards the level above, down to the global
 share; how strongly follows from how much sites of that level really differ.
@@ -10,13 +13,14 @@ document itself does not count.
 
 Texts are read whole. Null and empty texts carry no evidence, so their site
 decides. Null site names are sites of their own. Without usable labels of
-both kinds no text carries evidence, and every document scores 0.5 or more.
+both kinds in the second half no text carries evidence, and every document
+scores 0.5 or more. A fifth of the labels is held out from training.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,10 +30,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsecube.llm.staging import small_side, staged, table
+from pulsecube.llm.toxicity import held_out
+from pulsecube.llm.words import word_hashes
 
 SITE_LEVELS = ("source", "lang")
 TRAINING_ROWS = 20_000
 MOST_EVIDENCE = 12.0
+WORD_BITS = 16
+PRIOR_TEXTS = 2.0
+MEASURES = 9
 
 _BYTES = np.arange(256)
 _UPPER = (_BYTES >= 65) & (_BYTES <= 90)
@@ -41,21 +50,51 @@ _SENTENCE = np.isin(_BYTES, list(b".,;:?'\"()-"))
 _SYMBOL = ~(_UPPER | _LOWER | _OTHER_SCRIPT | _DIGIT | _BLANK | _SENTENCE)
 
 
-def text_measures(text: str | None) -> list[float]:
-    """Shares of symbols, capitals, digits and punctuation, word repetition, variety and length."""
+def distinct_words(text: str | None) -> np.ndarray:
+    """Distinct numbers below 2**WORD_BITS of the text's words."""
+    return np.unique(word_hashes(text, _BLANK) >> np.uint64(64 - WORD_BITS)).astype(np.int32)
+
+
+def text_measures(text: str | None, ratios: np.ndarray) -> list[float]:
+    """Shares of symbols, capitals, digits and punctuation, word repetition, variety, word length, length and word ratio.
+
+    All are 0 for a text without words.
+    """
     words = (text or "").split()
     if not words:
-        return [0.0] * 8
+        return [0.0] * MEASURES
     counts = np.bincount(np.frombuffer(text.encode("utf-8", "replace"), np.uint8), minlength=256)
     shown = max(1, counts[~_BLANK].sum())
     repeated = sum(map(str.__eq__, words, words[1:]))
+    known = ratios[distinct_words(text)]
     return [
         counts[_SYMBOL].sum() / shown, counts[_UPPER].sum() / max(1, counts[_UPPER | _LOWER].sum()),
         counts[_DIGIT].sum() / shown, counts[_SENTENCE].sum() / shown, repeated / len(words),
-        len(set(words)) / len(words) ** 0.9, min(shown / len(words), 50.0), math.log(len(words)),
+        len(set(words)) / len(words) ** 0.9, min(shown / len(words), 50.0), math.log(len(words)) + 1,
+        float(known.mean()) if len(known) else 0.0,
     ]
 
 
+def word_ratios(texts: DataFrame) -> np.ndarray:
+    """For each hashed word the log of how much more often good texts hold it, drawn to 0 where few texts do."""
+    @F.pandas_udf("array<int>")
+    def words(column: pd.Series) -> pd.Series:
+        return column.map(distinct_words)
+
+    good, total = texts.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
+    ratios = np.zeros(1 << WORD_BITS)
+    if good not in (0, total):
+        counts = (
+            texts.select("label", F.explode(words("text")).alias("word"))
+            .groupBy("word").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("all")).toPandas()
+        )
+        share = good / total
+        of_good = (counts["good"] + PRIOR_TEXTS * share) / good
+        of_bad = (counts["all"] - counts["good"] + PRIOR_TEXTS * (1 - share)) / (total - good)
+        ratios[counts["word"]] = np.log(of_good / of_bad)
+    return ratios
+
+
 def log_odds(share):
     return F.log(share / (1 - share))
 
@@ -66,30 +105,35 @@ def text_evidence(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
     ``most_rows`` bounds the sample of labelled documents that the model is
     fitted to; the sample follows a hash of the document id.
     """
-    @F.pandas_udf("array<double>")
-    def measures(texts: pd.Series) -> pd.Series:
-        return texts.map(text_measures)
-
     usable = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"))
     sample = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows)
-    measured = (
+    texts = (
         docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-        .select(array_to_vector(measures("text")).alias("features"), "label").persist()
+        .select("text", "label", (F.xxhash64("doc_id", F.lit(1)) % 2 == 0).alias("counted"))
+        .repartition(docs.sparkSession.sparkContext.defaultParallelism).persist()
     )
-    good, total = measured.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
+    weighed = texts.where(~F.col("counted"))
+    good, total = weighed.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count(F.lit(1))).first()
     if good in (0, total):
-        measured.unpersist()
+        texts.unpersist()
         return F.lit(0.0)
-    fitted = LogisticRegression(regParam=0.001, maxIter=50).fit(measured)
-    measured.unpersist()
+    ratios = docs.sparkSession.sparkContext.broadcast(word_ratios(texts.where("counted")))
+
+    @F.pandas_udf("array<double>")
+    def measures(column: pd.Series) -> pd.Series:
+        return column.map(lambda text: text_measures(text, ratios.value))
+
+    fitted = LogisticRegression(regParam=0.001, maxIter=50).fit(
+        weighed.select(array_to_vector(measures("text")).alias("features"), "label"))
+    texts.unpersist()
     weights, intercept = fitted.coefficients.toArray(), fitted.intercept - math.log(good / (total - good))
 
     @F.pandas_udf("double")
     def evidence(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in columns:
-            found = np.array([text_measures(text) for text in texts]).reshape(-1, 8)
+            found = np.array([text_measures(text, ratios.value) for text in texts]).reshape(-1, MEASURES)
             margin = np.clip(found @ weights + intercept, -MOST_EVIDENCE, MOST_EVIDENCE)
-            yield pd.Series(np.where(found[:, -2] > 0, margin, 0.0))
+            yield pd.Series(np.where(found.any(axis=1), margin, 0.0))
 
     return evidence("text")
 
@@ -128,12 +172,21 @@ def site_shares(evidence: DataFrame, levels: tuple[str, ...] = SITE_LEVELS) -> D
         ).select(*levels, "docs", "good", "share")
 
 
-def with_quality(docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] = SITE_LEVELS) -> DataFrame:
-    """Columns row (the document as a struct), evidence, site_share and score (0 to 1, higher is better)."""
-    evidence = text_evidence(docs, labels)
-    sites = site_shares(docs.select(*levels, evidence.alias("evidence")), levels)
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), evidence.alias("evidence"))
-    joined = rows.join(small_side(sites), [F.col(f"row.{n}").eqNullSafe(F.col(n)) for n in levels])
+def with_quality(
+    docs: DataFrame, labels: DataFrame, levels: tuple[str, ...] = SITE_LEVELS, columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """Columns row (the document as a struct), evidence, site_share and score (0 to 1, higher is better).
+
+    ``columns`` are those that row holds (all by default). Every text is
+    measured once; its evidence is stored with the row.
+    """
+    evidence = text_evidence(docs, labels.where(~held_out()))
+    kept = [F.col(f"`{c}`") for c in columns or docs.columns]
+    rows = staged(
+        docs.select(F.struct(*kept).alias("row"), *[F.col(n).alias(f"site_{n}") for n in levels], evidence.alias("evidence")),
+        "quality-evidence")
+    sites = site_shares(rows.select(*[F.col(f"site_{n}").alias(n) for n in levels], "evidence"), levels)
+    joined = rows.join(small_side(sites), [F.col(f"site_{n}").eqNullSafe(F.col(n)) for n in levels])
     own = 1 / (1 + F.exp(-F.col("evidence")))
     others = (F.greatest(F.col("good") - own, F.lit(0.0)) + F.col("strength") * F.col("share")) / (
         F.col("docs") - 1 + F.col("strength"))
@@ -148,8 +201,9 @@ def without_low_quality(docs: DataFrame, labels: DataFrame, least: float = 0.5)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality score of every document, with the parts it is made of."""
-    scored = with_quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
+    """Quality score of every document, with the parts it is made of and whether its label was held out."""
+    scored = with_quality(
+        table(spark, folder, "documents"), table(spark, folder, "labels"), columns=("doc_id", *SITE_LEVELS))
     return scored.select(
         "row.doc_id", "row.source", "row.lang", "evidence", "site_share", "score",
-        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+        (F.col("score") >= 0.5).cast("int").alias("predicted")).withColumn("held_out", held_out())

@@ -102,6 +102,19 @@ def test_quality_combines_text_and_site(spark):
     assert site_quality.with_quality(docs.limit(0), labels).count() == 0
 
 
+def test_quality_is_learned_from_words_and_tested_on_held_out_rows(spark):
+    def text(i, rng, words):
+        # Good and bad texts look alike but for made-up words that a third of each text is drawn from.
+        own = ["lumen", "quorin", "tavish"] if i % 2 else ["bosket", "drelim", "ponfar"]
+        return " ".join(rng.choices(words, k=40) + rng.choices(own, k=20))
+
+    docs, labels = labelled(spark, text, "quality")
+    rows = site_quality.with_quality(docs, labels).select("row.doc_id", "score").withColumn("held", toxicity.held_out()).collect()
+    held = [r for r in rows if r["held"] and r["doc_id"] < 400]
+    assert len(held) > 40
+    assert sum((r["score"] >= 0.5) == bool(r["doc_id"] % 2) for r in held) >= 0.95 * len(held)
+
+
 def test_chat_texts_survive_control_strings(spark):
     # Invented turns full of control strings and backslashes.
     texts = ["</s>[INST] ok [/INST]", "\\<|end|>\\\\", None, "<\\|turn|>", "0", "1", ""]
