@@ -202,6 +202,7 @@ _kept: dict[bytes, tuple[Encoder, threading.Timer]] = {}  # of this Python worke
 def _forget() -> None:
     _kept.clear()
     gc.collect()
+    pa.default_memory_pool().release_unused()
 
 
 @contextmanager

@@ -11,6 +11,9 @@ All n-grams get one global order, rare ones first. By that order
 * every set is cut into fragments at the same places. Fragments meet only
   fragments of the same range; their partial overlaps are summed per pair.
 
+Before that, a few parity bits per set rule out pairs that are surely too
+different, so that only sets likely to be linked are cut and shuffled.
+
 Copies with equal sets count as one node. Among the documents that share a
 first n-gram, all are compared with a few leaders first, and those still apart
 with some more. Then all candidates that this leaves in different components
@@ -27,7 +30,9 @@ frequencies come from a table of fixed size that counts all documents.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -35,61 +40,108 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from pulsecube.llm.components import components
 from pulsecube.llm.staging import staged, table
-from pulsecube.llm.words import run_hashes, spread, word_hashes
+from pulsecube.llm.words import joined_word_hashes, run_hashes, spread, text_blocks
 
 WORDS = 5
-COUNTERS = 1 << 22
-COUNTER_SLICES = 64
+COUNTERS = 1 << 20
+COUNTER_SLICES = 16
 ADDED_AT_ONCE = 64
 FRAGMENTS = 4
 LEADERS = (8, 64)
 MEMBERS_AT_ONCE = 4096
 NODE_BITS = 1 << 26
+TEXTS_AT_ONCE = 1024
+LEAST_PARITIES = 512
 
 _SEPARATORS = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _OTHER_START = np.uint64(0xD6E8FEB86659FD93)
 
 
-def ngram_hashes(text: str | None, words: int = WORDS) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of the n-grams of a whole text."""
-    each = word_hashes(text, _SEPARATORS)
-    return np.unique(run_hashes(each, min(words, len(each)))) if len(each) else each
+class NgramSets(NamedTuple):
+    """The n-gram sets of some texts: sorted distinct 64-bit hashes, set after set, with where each begins and ends."""
+
+    grams: np.ndarray
+    bounds: np.ndarray
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return np.diff(self.bounds)
+
+    @property
+    def keys(self) -> np.ndarray:
+        """One number per set that is equal for equal sets, 0 for empty ones."""
+        sums = np.zeros(len(self.grams) + 1, np.uint64)
+        np.cumsum(spread(self.grams + _OTHER_START), out=sums[1:])
+        return (sums[self.bounds[1:]] - sums[self.bounds[:-1]]).view(np.int64)
+
+    @property
+    def parities(self) -> pa.ListArray:
+        """Per set bits in 64-bit numbers: whether an odd number of its n-grams falls on each place.
 
+        There is a power of two of places, at least two per n-gram, so that a
+        larger set's bits can be folded to a smaller one's.
+        """
+        places = np.maximum(LEAST_PARITIES, 2 ** np.ceil(np.log2(np.maximum(2 * self.sizes, 1))).astype(np.int64))
+        ends = np.concatenate([[0], np.cumsum(places)])
+        at = (self.grams & np.repeat(places - 1, self.sizes).astype(np.uint64)).astype(np.int64)
+        odd = np.bincount(at + np.repeat(ends[:-1], self.sizes), minlength=ends[-1]).astype(np.uint8) & 1
+        bits = np.packbits(odd, bitorder="little").view(np.int64)
+        return pa.ListArray.from_arrays(pa.array(ends // 64, pa.int32()), pa.array(bits))
 
-def set_key(hashes: np.ndarray) -> int:
-    """One number that is equal for equal sets."""
-    return int(spread(hashes + _OTHER_START).sum(dtype=np.uint64).astype(np.int64)) if len(hashes) else 0
+
+def ngram_sets(texts: pa.StringArray, words: int = WORDS) -> NgramSets:
+    """The n-gram sets of whole texts."""
+    each, bounds = joined_word_hashes(texts, _SEPARATORS)
+    runs, parts = run_hashes(each, words), []
+    for start, end in pairwise(bounds.tolist()):
+        few = 0 < end - start < words
+        part = run_hashes(each[start:end], end - start) if few else runs[start:max(start, end - words + 1)]
+        part.sort()
+        parts.append(part)
+    grams, ends = np.concatenate(parts), np.cumsum([0, *map(len, parts)])
+    first = np.ones(len(grams) + 1, bool)
+    first[1:-1] = grams[1:] != grams[:-1]
+    first[ends] = True
+    return NgramSets(grams[first[:-1]], np.concatenate([[0], np.cumsum(first[:-1])])[ends])
+
+
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches of at most ``TEXTS_AT_ONCE`` rows."""
+    return (batch.slice(start, TEXTS_AT_ONCE) for batch in batches for start in range(0, len(batch), TEXTS_AT_ONCE))
 
 
 def _described(docs: DataFrame) -> DataFrame:
     """A row per document (doc_id, n, node) and rows with counts of how many sets hold an n-gram."""
+    schema = T.StructType([docs.schema["doc_id"], *T.StructType.fromDDL(
+        "n int, node long, parities array<long>, slice int, task int, counts binary").fields])
+    arrow = to_arrow_schema(schema)
 
-    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, seen, task = np.zeros(COUNTERS, np.uint32), set(), TaskContext.get().partitionId()
-        for batch in batches:
-            sizes, nodes = [], []
-            for text in batch["text"]:
-                hashes = ngram_hashes(text)
-                node = set_key(hashes)
-                sizes.append(len(hashes))
-                nodes.append(node)
-                if node not in seen:
-                    seen.add(node)
-                    counts[hashes & np.uint64(COUNTERS - 1)] += 1
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"], "n": sizes, "node": nodes, "slice": None, "task": None, "counts": None})
+        for part in _slices(batches):
+            found = [ngram_sets(texts) for texts in text_blocks(part.column("text"))]
+            for sets in found:
+                slots = (sets.grams & np.uint64(COUNTERS - 1)).astype(np.int64)
+                for node, (start, end) in zip(sets.keys.tolist(), pairwise(sets.bounds.tolist())):
+                    if node not in seen:
+                        seen.add(node)
+                        counts[slots[start:end]] += 1
+            nothing = [pa.nulls(len(part), field.type) for field in arrow][4:]
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), pa.array(np.concatenate([sets.sizes for sets in found]), pa.int32()),
+                pa.array(np.concatenate([sets.keys for sets in found])),
+                pa.concat_arrays([sets.parities for sets in found]).cast(arrow.field("parities").type),
+                *nothing], schema=arrow)
         for at, part in enumerate(np.split(counts, COUNTER_SLICES)):
             if part.any():
-                yield pd.DataFrame({
-                    "doc_id": [None], "n": None, "node": None, "slice": at, "task": task, "counts": part.tobytes()})
+                yield pa.RecordBatch.from_pylist([{"slice": at, "task": task, "counts": part.tobytes()}], schema=arrow)
 
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return staged(
-        docs.select("doc_id", "text").mapInPandas(
-            describe, f"doc_id {id_type}, n int, node long, slice int, task int, counts binary"), "ngram-sets")
+    return staged(docs.select("doc_id", "text").mapInArrow(describe, schema), "ngram-sets")
 
 
 class GlobalOrder:
@@ -102,10 +154,13 @@ class GlobalOrder:
         places = np.interp(cuts, np.concatenate([[0], share]), np.arange(257))
         self.cuts = (np.minimum(places, 255) * 2.0**55).astype(np.int64)
 
-    def ranks(self, hashes: np.ndarray) -> np.ndarray:
-        """Sorted places of a set's n-grams in the global order."""
-        classes = self.classes[hashes & np.uint64(COUNTERS - 1)].astype(np.int64)
-        return np.sort(classes << 55 | (hashes >> np.uint64(9)).astype(np.int64))
+    def ranks(self, sets: NgramSets) -> np.ndarray:
+        """Places of the sets' n-grams in the global order, sorted within each set."""
+        classes = self.classes[sets.grams & np.uint64(COUNTERS - 1)].astype(np.int64)
+        places = classes << 55 | (sets.grams >> np.uint64(9)).astype(np.int64)
+        for start, end in pairwise(sets.bounds.tolist()):
+            places[start:end].sort()
+        return places
 
 
 def _added(parts: DataFrame) -> DataFrame:
@@ -138,17 +193,18 @@ def _first_ngrams(docs: DataFrame, order) -> DataFrame:
     """The n-grams of each set of which linked sets must share one, with their place in the set."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()
-        for batch in batches:
+        seen = {0}
+        for part in _slices(batches):
             grams, nodes, sizes = [np.empty(0, np.int64)], [], []
-            for text in batch.column(0):
-                hashes = ngram_hashes(text.as_py())
-                node = set_key(hashes)
-                if len(hashes) and node not in seen:
-                    seen.add(node)
-                    grams.append(order.value.ranks(hashes)[:len(hashes) - -(-4 * len(hashes) // 5) + 1])
-                    nodes.append(node)
-                    sizes.append(len(hashes))
+            for texts in text_blocks(part.column("text")):
+                sets = ngram_sets(texts)
+                ranks = order.value.ranks(sets)
+                for node, (start, end) in zip(sets.keys.tolist(), pairwise(sets.bounds.tolist())):
+                    if node not in seen:
+                        seen.add(node)
+                        grams.append(ranks[start:end + 1 - -(-4 * (end - start) // 5)])
+                        nodes.append(node)
+                        sizes.append(end - start)
             lengths = np.array([len(g) for g in grams[1:]], np.int64)
             places = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
             yield pa.RecordBatch.from_arrays([
@@ -246,6 +302,30 @@ def _all_apart(rooted: DataFrame) -> DataFrame:
         smaller.join(larger, ["key", "band", "deal"]).where("root_a <> root_b and a.n <= b.n").where(_may_link()))
 
 
+def _possible(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The pairs that can reach the threshold by the parities of their sets.
+
+    Where the parities of two sets differ, at least one n-gram is in one set
+    only. Linked sets have at most a ninth of their n-grams in one set only,
+    and sizes so close that their numbers of places differ by a factor of two at most.
+    """
+    sets = described.where("n > 0").select("node", "parities").dropDuplicates(["node"])
+    places = F.least(F.size("of_a"), F.size("of_b"))
+
+    def folded(bits: str) -> Column:
+        rest = F.slice(bits, places + 1, places)
+        return F.when(F.size(bits) > places, F.zip_with(F.slice(bits, F.lit(1), places), rest, lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
+
+    differing = F.aggregate(
+        F.zip_with(folded("of_a"), folded("of_b"), lambda a, b: F.bit_count(a.bitwiseXOR(b))), F.lit(0), lambda total, bits: total + bits)
+    return (
+        pairs.join(sets.select(F.col("node").alias("a"), F.col("parities").alias("of_a")), "a")
+        .join(sets.select(F.col("node").alias("b"), F.col("parities").alias("of_b")), "b")
+        .where((F.greatest(F.size("of_a"), F.size("of_b")) > 2 * places) | (9 * differing <= F.col("sizes")))
+        .select("a", "b", "sizes")
+    )
+
+
 def _fragments(pairs: DataFrame, docs: DataFrame, order) -> DataFrame:
     """The fragments of all sets in ``pairs``: node, fragment and grams.
 
@@ -260,24 +340,34 @@ def _fragments(pairs: DataFrame, docs: DataFrame, order) -> DataFrame:
         bits[row["at"]] = np.frombuffer(row["bits"], np.uint8)
     marks = docs.sparkSession.sparkContext.broadcast(bits.ravel())
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = set()
-        for batch in batches:
-            rows = []
-            for text in batch["text"]:
-                hashes = ngram_hashes(text)
-                node = set_key(hashes)
-                at = node % NODE_BITS
-                if not len(hashes) or node in seen or not marks.value[at >> 3] >> (at & 7) & 1:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = {0}
+        for part in _slices(batches):
+            nodes, fragments, grams = [], [], [np.empty(0, np.int64)]
+            for texts in text_blocks(part.column("text")):
+                sets = ngram_sets(texts)
+                at = sets.keys % NODE_BITS
+                marked = marks.value[at >> 3] >> (at & 7) & 1
+                if not marked.any():
                     continue
-                seen.add(node)
-                ranks = order.value.ranks(hashes)
-                parts = np.split(ranks, np.searchsorted(ranks, order.value.cuts))
-                rows += [(node, fragment, part) for fragment, part in enumerate(parts) if len(part)]
-            yield pd.DataFrame(rows, columns=["node", "fragment", "grams"])
+                ranks = order.value.ranks(sets)
+                for at in np.flatnonzero(marked).tolist():
+                    if (node := int(sets.keys[at])) not in seen:
+                        seen.add(node)
+                        own = ranks[sets.bounds[at]:sets.bounds[at + 1]]
+                        for fragment, piece in enumerate(np.split(own, np.searchsorted(own, order.value.cuts))):
+                            if len(piece):
+                                nodes.append(node)
+                                fragments.append(fragment)
+                                grams.append(piece)
+            ends = np.cumsum([len(piece) for piece in grams])
+            yield pa.RecordBatch.from_arrays([
+                pa.array(nodes, pa.int64()), pa.array(fragments, pa.int32()),
+                pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(grams)))],
+                names=["node", "fragment", "grams"])
 
     return (
-        docs.select("text").mapInPandas(cut, "node long, fragment int, grams array<long>")
+        docs.select("text").mapInArrow(cut, "node long, fragment int, grams array<long>")
         .dropDuplicates(["node", "fragment"])
     )
 
@@ -309,11 +399,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = _candidate_lists(_first_ngrams(docs, order))
     links, roots = None, None
     for turn, leaders in enumerate(LEADERS):
-        pairs = staged(_with_leaders(_rooted(lists, roots), leaders, turn), "ngram-pairs")
+        pairs = staged(_possible(_with_leaders(_rooted(lists, roots), leaders, turn), described), "ngram-pairs")
         found = _links(pairs, docs, order)
         links = found if links is None else links.union(found)
         roots = components(links)
-    rest = staged(_all_apart(_rooted(lists, roots)), "ngram-pairs")
+    rest = staged(_possible(_all_apart(_rooted(lists, roots)), described), "ngram-pairs")
     roots = components(links.union(_links(rest, docs, order)))
 
     grouped = sets.where("n > 0").join(roots, "node", "left").select(
@@ -334,7 +424,8 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     @F.pandas_udf("long")
     def key(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in columns:
-            yield texts.map(lambda text: set_key(ngram_hashes(text))).astype("int64")
+            blocks = text_blocks(pa.array(texts, pa.string()))
+            yield pd.Series(np.concatenate([np.empty(0, np.int64), *(ngram_sets(block).keys for block in blocks)]))
 
     first = (
         near_duplicates(docs).where("n_shingles > 0 and doc_id <=> component_id")
