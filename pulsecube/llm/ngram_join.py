@@ -44,7 +44,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from pulsecube.llm.components import components
-from pulsecube.llm.staging import staged, table
+from pulsecube.llm.staging import frugal, staged, table
 from pulsecube.llm.words import joined_word_hashes, run_hashes, spread, text_blocks
 
 WORDS = 5
@@ -112,7 +112,7 @@ def ngram_sets(texts: pa.StringArray, words: int = WORDS) -> NgramSets:
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches of at most ``TEXTS_AT_ONCE`` rows."""
-    return (batch.slice(start, TEXTS_AT_ONCE) for batch in batches for start in range(0, len(batch), TEXTS_AT_ONCE))
+    return (batch.slice(start, TEXTS_AT_ONCE) for batch in frugal(batches) for start in range(0, len(batch), TEXTS_AT_ONCE))
 
 
 def _described(docs: DataFrame) -> DataFrame:
@@ -423,7 +423,7 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """
     @F.pandas_udf("long")
     def key(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in columns:
+        for texts in frugal(columns):
             blocks = text_blocks(pa.array(texts, pa.string()))
             yield pd.Series(np.concatenate([np.empty(0, np.int64), *(ngram_sets(block).keys for block in blocks)]))
 

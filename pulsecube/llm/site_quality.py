@@ -29,7 +29,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecube.llm.staging import small_side, staged, table
+from pulsecube.llm.staging import frugal, small_side, staged, table
 from pulsecube.llm.toxicity import held_out
 from pulsecube.llm.words import word_hashes
 
@@ -130,7 +130,7 @@ def text_evidence(docs: DataFrame, labels: DataFrame, label: str = "quality", mo
 
     @F.pandas_udf("double")
     def evidence(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in columns:
+        for texts in frugal(columns):
             found = np.array([text_measures(text, ratios.value) for text in texts]).reshape(-1, MEASURES)
             margin = np.clip(found @ weights + intercept, -MOST_EVIDENCE, MOST_EVIDENCE)
             yield pd.Series(np.where(found.any(axis=1), margin, 0.0))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +13,19 @@ from pulsecube.sources.workspace import run_folder
 
 BROADCAST_ROWS = 200_000
 
+Batch = TypeVar("Batch")
+
+
+def frugal(batches: Iterable[Batch]) -> Iterator[Batch]:
+    """``batches``, giving memory that Arrow no longer uses back after each one.
+
+    Spark keeps Python workers for later jobs, and Arrow would keep its memory with them.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
 
 def staged(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to a fresh shared folder and read back.

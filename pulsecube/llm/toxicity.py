@@ -27,7 +27,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsecube.llm.staging import table
+from pulsecube.llm.staging import frugal, table
 
 GRAM_BYTES = 6
 HASH_BITS = 18
@@ -169,7 +169,7 @@ def toxicity(docs: DataFrame, model: NgramModel):
 
     @F.pandas_udf("double")
     def score(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in columns:
+        for texts in frugal(columns):
             yield texts.map(shared.value.score).astype(float)
 
     return score("text")
