@@ -34,7 +34,9 @@ from pulsecube.operators import (
     messenger,
     quality,
     rhythm,
+    spelling,
 )
+from pulsecube.plans import daily_run as daily_run_plan
 from pulsecube.plans import nightly_cube
 from pulsecube.plans import app_report as app_report_plan
 from pulsecube.plans.feed_report import FEED_REPORT_LABELS
@@ -213,6 +215,41 @@ def activity_cube_backfill(
     )
 
 
+def daily_run(
+    spark: SparkSession,
+    folder: str,
+    as_of: DateLike | None = None,
+    table: str | None = None,
+    output: str | None = None,
+    feed_labels: Mapping[str, str] = FEED_REPORT_LABELS,
+    app_labels: Mapping[str, str] = app_report_plan.APP_REPORT_LABELS,
+) -> DataFrame:
+    """The whole day: load the cube into ``table`` and deliver both morning reports below ``output``.
+
+    One row per deliverable with its number of rows. The run may be repeated
+    at any time: the day is replaced in the table, and the new reports take
+    the place of the earlier ones once all are written (see
+    ``plans.daily_run.deliveries``).
+    """
+    as_of = resolve_as_of(spark, folder, as_of)
+    day = nightly_cube.report_day(as_of)
+    output = output or run_folder(spark, "daily_run")
+    work = f"{output}/{day.isoformat()}/{run_folder(spark, 'run').rsplit('/', 1)[-1]}"
+    rows = {"activity_cube": activity_cube_daily_load(spark, folder, as_of, table).count()}
+
+    rows["feed_report"] = len(feed_daily_report(spark, folder, as_of, f"{work}/feed_report", feed_labels).take(2))
+    series = spark.read.option("header", True).csv(f"{work}/feed_report/trend_series")
+    rows["feed_trend_series"] = series.count()
+
+    rows["app_report"] = len(app_daily_report(spark, folder, as_of, f"{work}/app_report", app_labels).take(2))
+    for name in ("week_over_week", "week_over_week_pct"):
+        rows[name] = spark.read.option("header", True).csv(f"{work}/app_report/{name}").count()
+
+    daily_run_plan.commit(spark, output, day, rows, work)
+    delivered = daily_run_plan.deliveries(spark, output).where(F.col("report_day") == F.lit(day))
+    return delivered.select("deliverable", "report_day", "rows")
+
+
 # Summary history maintenance ----------------------------------------------
 
 def cube_history_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,6 +293,31 @@ def cube_history_reconcile(
     return history.reconcile_history(_history(spark, folder), computed, start, end)
 
 
+# Clean event tables ---------------------------------------------------------
+
+def event_tables_clean(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Both event tables with one spelling per category and no repeated rows, written below ``output``.
+
+    The result holds the rows of both, told apart by ``table_name``.
+    """
+    output = output or run_folder(spark, "event_tables_clean")
+    events = {
+        FEED: tables.read_feed_actions(spark, tables.table_path(folder, FEED), raw=True),
+        MESSAGES: tables.read_message_actions(spark, tables.table_path(folder, MESSAGES), raw=True),
+    }
+    # Read back from files, the dictionary has a known size, by which Spark
+    # decides whether to broadcast it.
+    spelling.spelling_dictionary(*events.values()).write.parquet(f"{output}/spellings")
+    dictionary = spark.read.parquet(f"{output}/spellings")
+    found = []
+    for name, rows in events.items():
+        path = tables.table_path(output, name)
+        spelling.cleaned(rows, dictionary).write.parquet(path)
+        found.append(spark.read.schema(rows.schema).parquet(path).withColumn("table_name", F.lit(name)))
+    columns = ("table_name", "user_id", "post_id", "reciever_id", "action", "time", "gender", "age", "os", "country", "source")
+    return found[0].unionByName(found[1], allowMissingColumns=True).select(*columns)
+
+
 # Feed reports ---------------------------------------------------------------
 
 def feed_daily_report(

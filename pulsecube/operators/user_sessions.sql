@@ -6,7 +6,7 @@ WITH actions AS (
     SELECT *, coalesce(time - lag(time) OVER (PARTITION BY user_id ORDER BY time) > INTERVAL 30 MINUTE, TRUE) AS begins
     FROM actions
 ), numbered AS (
-    SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY user_id ORDER BY time ROWS UNBOUNDED PRECEDING) AS session
+    SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY user_id ORDER BY time) AS session
     FROM marked
 )
 SELECT user_id, min(time) AS session_start, max(time) AS session_end,

@@ -59,6 +59,11 @@ def app_report_text(labels: Mapping[str, str] = APP_REPORT_LABELS) -> Column:
     )
 
 
+def all_digits(column: str) -> Column:
+    """A number as text without an exponent, as spreadsheets read it."""
+    return F.expr(f"format_number({column}, '0.0################')").alias(column)
+
+
 @dataclass(frozen=True)
 class AppReport:
     """Headline row with text, the week-over-week table and its percent changes."""
@@ -70,7 +75,7 @@ class AppReport:
     def write(self, folder: str) -> None:
         """Write the text, the comparison CSV (period first, report order) and the chart data."""
         self.headline.select("text").coalesce(1).write.mode("errorifexists").text(f"{folder}/text")
-        ordered_periods(self.week_over_week).select("period", *WOW_METRICS).write.mode("errorifexists").option("header", True).csv(
+        ordered_periods(self.week_over_week).select("period", *map(all_digits, WOW_METRICS)).write.mode("errorifexists").option("header", True).csv(
             f"{folder}/week_over_week"
         )
         self.week_over_week_pct.coalesce(1).write.mode("errorifexists").option("header", True).csv(
