@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 INLINE = frozenset(
@@ -27,10 +28,12 @@ class BlockTree(HTMLParser):
     ``blocks`` lists (node, text, characters inside links): the text between
     two block borders, white space collapsed, under the innermost element.
     Unclosed and stray tags are handled as browsers do in the common cases.
+    Inline elements whose attributes ``hides`` accepts are left out.
     """
 
-    def __init__(self, html: str | None):
+    def __init__(self, html: str | None, hides: Callable[[dict[str, str | None]], bool] | None = None):
         super().__init__(convert_charrefs=True)
+        self.hides = hides
         self.tags, self.parents, self.attributes, self.depths = ["page"], [-1], [{}], [0]
         self.blocks: list[tuple[int, str, int]] = []
         self.open = [0]
@@ -61,8 +64,9 @@ class BlockTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "body":
             self.unseen.clear()
-        if self.unseen or tag in UNSEEN:
-            if tag not in INLINE and tag not in VOID:
+        hidden = self.hides is not None and attrs and tag in INLINE - VOID and self.hides(dict(attrs))
+        if self.unseen or tag in UNSEEN or hidden:
+            if tag not in VOID and (tag not in INLINE or hidden or tag in self.unseen):
                 self.unseen.append(tag)
         elif tag in INLINE:
             self.links += tag == "a"

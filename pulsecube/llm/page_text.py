@@ -43,19 +43,53 @@ HINTS = {
     "list": "ul ol li dl dt dd table tr td th",
 }
 _HINT_OF = {word: at for at, words in enumerate(HINTS.values()) for word in words.split()}
+#: Class names that state a property of what they stand on, such as has-sidebar, comments-open or tag-popular.
+_STATE = re.compile(r"(?:has|with|without|no|is|tag|category|type|format|status)[-_].*|.*[-_](?:open|closed|enabled|disabled|left|right|active)")
 MAIN_TEXT = "data-main-text"
 PAGES_AT_ONCE = 200
 
 
+def hints(attributes: dict[str, str | None]) -> set[int]:
+    """What the class, id and role of an element say it is for, as places in ``HINTS``."""
+    names = " ".join(filter(None, (attributes.get(key) for key in ("class", "id", "role")))).split()
+    kept = " ".join(name for name in names if not _STATE.fullmatch(name.lower()))
+    return {_HINT_OF[word] for word in re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", kept).lower()) if word in _HINT_OF}
+
+
+def is_advert(attributes: dict[str, str | None]) -> bool:
+    return list(HINTS).index("advert") in hints(attributes)
+
+
+def page_tree(html: str | None) -> BlockTree:
+    """The blocks of a page without adverts inside lines."""
+    return BlockTree(html, is_advert)
+
+
+def _frames(tree: BlockTree) -> np.ndarray:
+    """Whether an element frames the page: it holds at least half of the text and the article's beginning.
+
+    Class names there speak of the whole page, not of what the element is for.
+    """
+    comment, n = list(HINTS).index("comment"), len(tree.tags)
+    chars, begins = np.zeros(n), np.zeros(n, bool)
+    for node, text, _ in tree.blocks:
+        chars[node] += len(text)
+    for at in range(n - 1, -1, -1):
+        tag = tree.tags[at]
+        begins[at] |= tag in ("h1", "main") or tag == "article" and comment not in hints(tree.attributes[at])
+        if at:
+            chars[tree.parents[at]] += chars[at]
+            begins[tree.parents[at]] |= begins[at]
+    return begins & (2 * chars >= chars[0]) | np.isin(tree.tags, ["page", "html", "body"])
+
+
 def node_features(tree: BlockTree) -> np.ndarray:
     """One row of features per block element."""
     n, parents = len(tree.tags), np.array(tree.parents)
     own, around = np.zeros((n, len(HINTS))), np.zeros((n, len(HINTS)))
-    for at, (tag, attributes) in enumerate(zip(tree.tags, tree.attributes)):
-        named = " ".join(filter(None, (attributes.get(key) for key in ("class", "id", "role"))))
-        for word in (tag, *re.findall("[a-z]+", re.sub("([a-z])([A-Z])", r"\1 \2", named).lower())):
-            if word in _HINT_OF:
-                own[at, _HINT_OF[word]] = 1
+    for at, (tag, attributes, frame) in enumerate(zip(tree.tags, tree.attributes, _frames(tree))):
+        for hint in (set() if frame else hints(attributes)) | ({_HINT_OF[tag]} if tag in _HINT_OF else set()):
+            own[at, hint] = 1
         if at:
             around[at] = np.maximum(around[parents[at]], own[parents[at]])
     chars, links, words, blocks, below = (np.zeros(n) for _ in range(5))
@@ -71,8 +105,9 @@ def node_features(tree: BlockTree) -> np.ndarray:
         below[parents[at]] += below[at] + 1
     parent = np.maximum(parents, 0)
     siblings = np.bincount(parents[1:], minlength=n)
+    other = np.maximum(own, around)[:, :list(HINTS).index("main")].max(axis=1)  # any hint at something but main text
     return np.column_stack([
-        own, around, np.log1p(chars), np.log1p(own_chars), links / np.maximum(chars, 1), chars / np.maximum(blocks, 1),
+        own, around, other, np.log1p(chars), np.log1p(own_chars), links / np.maximum(chars, 1), chars / np.maximum(blocks, 1),
         words / np.maximum(blocks, 1), chars / (below + 1), below, tree.depths, siblings[parent],
         chars / np.maximum(chars[parent], 1),
     ])
@@ -131,7 +166,7 @@ def decode(parents: list[int], probability: np.ndarray) -> np.ndarray:
 
 def main_texts(pages: Iterable[str | None], forest: Forest) -> list[str]:
     """For each page its kept text blocks in page order, with an empty line between them."""
-    trees = [BlockTree(html) for html in pages]
+    trees = [page_tree(html) for html in pages]
     if not trees:
         return []
     ends = np.cumsum([len(tree.tags) for tree in trees])
@@ -180,7 +215,9 @@ def composed_page(rng: random.Random) -> str:
             return f"<p {MAIN_TEXT}>{prose()}</p>"
         if kind < 0.85:
             return f"<h2 {MAIN_TEXT}>{words(1, 8)}</h2>"
-        if kind < 0.92:
+        if kind < 0.9:  # such as the sources of an article
+            return "<ul>" + "".join(f'<li {MAIN_TEXT}><a href="#">{words(1, 12)}</a></li>' for _ in range(rng.randint(1, 8))) + "</ul>"
+        if kind < 0.95:
             return "<ul>" + "".join(f"<li {MAIN_TEXT}>{prose(2, 30)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>"
         return wrapped(f"<p {MAIN_TEXT}>{prose()}</p>", "blockquote", "div", "section")
 
@@ -193,11 +230,12 @@ def composed_page(rng: random.Random) -> str:
         parts.append(extra("comments"))
     article = wrapped(title + "".join(parts), "article", "article", "main", 'div class="content"', 'div id="post"', 'div class="entry-content"', "div")
     if rng.random() < 0.3:
-        article = wrapped(article, "main", "div", 'div class="wrapper"', "section")
+        article = wrapped(article, "main", "div", 'div class="wrapper"', "section", 'div class="layout sidebar"')
     before = [extra(kind) for kind in ("notice", "header", "menu", "advert", "form") if rng.random() < 0.45]
     after = [extra(kind) for kind in ("comments", "aside", "advert", "form", "notice", "footer") if rng.random() < 0.45]
     rng.shuffle(before)
-    return f"<html><body>{''.join(before)}{article if rng.random() < 0.97 else ''}{''.join(after)}</body></html>"
+    body = rng.choice(["body", "body", 'body class="single page-template"', 'body class="sidebar comments popular"'])
+    return f"<html><{body}>{''.join(before)}{article if rng.random() < 0.97 else ''}{''.join(after)}</body></html>"
 
 
 def main_text_labels(tree: BlockTree) -> np.ndarray:
@@ -212,7 +250,7 @@ def main_text_labels(tree: BlockTree) -> np.ndarray:
 def trained_forest(spark: SparkSession, pages: int = 1500, trees: int = 20, seed: int = 5) -> Forest:
     """Trees fitted to ``pages`` composed pages; once per session."""
     rng = random.Random(seed)
-    composed = [BlockTree(composed_page(rng)) for _ in range(pages)]
+    composed = [page_tree(composed_page(rng)) for _ in range(pages)]
     rows = pd.DataFrame({
         "features": np.concatenate([node_features(tree) for tree in composed]).tolist(),
         "label": np.concatenate([main_text_labels(tree) for tree in composed]),

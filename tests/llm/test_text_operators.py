@@ -209,11 +209,27 @@ def test_main_text_without_the_rest_of_the_page(spark):
     composed = [page_text.composed_page(rng) for _ in range(200)]
     wanted = []
     for html in composed:
-        tree = page_text.BlockTree(html)
+        tree = page_text.page_tree(html)
         wanted.append("\n\n".join(t for node, t, _ in tree.blocks if page_text.MAIN_TEXT in tree.attributes[node]))
     assert sum(a == b for a, b in zip(page_text.main_texts(composed, forest), wanted)) >= 0.9 * len(composed)
 
 
+@pytest.mark.parametrize("opening", [
+    '<body class="single single-post has-sidebar comments-open"><div><article>',
+    '<body><div class="layout with-sidebar"><article>',
+    '<body class="sidebar-left"><div class="content-sidebar-wrap"><article>',
+    '<body><div><article class="post-12 post type-post hentry category-social tag-popular">',
+])
+def test_class_names_of_frames_do_not_hide_the_article(spark, opening):
+    prose = "Some words of an article that go on for quite a while, as they do. " * 4
+    page = (f"{opening}<h1>Title</h1><p>{prose}<p>{prose}<span class='advert'>Buy <span>now</span>!</span> End."
+            "<ul><li><a href='a'>First source</a><li><a href='b'>Second source</a></ul></article></div>"
+            f"<aside class='sidebar'><ul><li><a href='/'>Popular</a></ul></aside>"
+            f"<section class='comments'><div class='comment'><p>{prose}</p></div></section><footer>us</footer>")
+    wanted = ["Title", prose.strip(), f"{prose}End.", "First source", "Second source"]
+    assert page_text.main_texts([page], page_text.trained_forest(spark)) == ["\n\n".join(wanted)]
+
+
 @pytest.mark.parametrize("html, texts", [
     ("<p>a<datalist><option value=x></datalist><p>b", ["a", "b"]),
     ("<html><head><title>t</title><meta charset=utf-8><p>a<p>b", ["a", "b"]),
