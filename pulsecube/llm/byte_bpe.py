@@ -31,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulsecube.llm.staging import table
+from pulsecube.llm.staging import frugal, give_back_memory, table
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANK_FILE = "byte_bpe_50k.tiktoken"
 KEPT_STATES = 200_000
-KEPT_PIECES = 300_000
+KEPT_PIECES = 60_000
 TEXTS_AT_ONCE = 500
 LOOKAHEAD = 32
 IDLE_SECONDS = 1.0
@@ -120,6 +120,7 @@ class Encoder:
         self.vocabulary = vocabulary
         self.pieces = regex.compile(pattern).findall
         self.known: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
         self.reset()
 
     def reset(self) -> None:
@@ -174,13 +175,13 @@ class Encoder:
         pieces = self.pieces(text or "")
         found = list(map(self.known.get, pieces))
         if None in found:
-            if len(self.known) >= KEPT_PIECES:
-                self.known.clear()
             for at, piece in enumerate(pieces):
                 if found[at] is None:
-                    found[at] = self.known.get(piece) or self.piece(piece.encode())
+                    found[at] = self.known.get(piece) or self.older.pop(piece, None) or self.piece(piece.encode())
                     if len(piece) <= LOOKAHEAD:
                         self.known[piece] = found[at]
+                        if len(self.known) >= KEPT_PIECES:  # pieces not met again by the next time are forgotten
+                            self.older, self.known = self.known, {}
         return list(chain.from_iterable(found))
 
 
@@ -202,7 +203,7 @@ _kept: dict[bytes, tuple[Encoder, threading.Timer]] = {}  # of this Python worke
 def _forget() -> None:
     _kept.clear()
     gc.collect()
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 @contextmanager
@@ -237,7 +238,7 @@ def with_ids(docs: DataFrame, rank_file: str, column: str = "ids", decoded: str
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with _worker_encoder(ranks.value) as encoder:
-            for batch in batches:
+            for batch in frugal(batches):
                 for start in range(0, len(batch), TEXTS_AT_ONCE):
                     part = batch.slice(start, TEXTS_AT_ONCE)
                     each = [encoder.encode(text.as_py()) for text in part.column("text")]

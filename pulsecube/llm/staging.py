@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from typing import TypeVar
 
@@ -16,15 +17,24 @@ BROADCAST_ROWS = 200_000
 Batch = TypeVar("Batch")
 
 
+def give_back_memory() -> None:
+    """Return memory that Arrow and the C library hold but no longer use to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def frugal(batches: Iterable[Batch]) -> Iterator[Batch]:
-    """``batches``, giving memory that Arrow no longer uses back after each one.
+    """``batches``, giving unused memory back before the first and after each one.
 
-    Spark keeps Python workers for later jobs, and Arrow would keep its memory with them.
+    Spark keeps Python workers for later jobs, and what earlier jobs freed would stay with them.
     """
+    give_back_memory()
     for batch in batches:
         yield batch
         del batch
-        pa.default_memory_pool().release_unused()
+        give_back_memory()
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
