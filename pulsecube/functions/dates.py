@@ -54,6 +54,14 @@ def time_in_days(
     return pred
 
 
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Seconds from one time to another with fractions, whatever the session's time zone."""
+    start, end = (F.col(t) if isinstance(t, str) else t for t in (start, end))
+    part = {unit: F.extract(F.lit(unit), end - start) for unit in ("DAY", "HOUR", "MINUTE", "SECOND")}
+    minutes = (part["DAY"].cast("long") * 24 + part["HOUR"]) * 60 + part["MINUTE"]
+    return (minutes * 60 + part["SECOND"]).cast("double")
+
+
 def week_start_monday(day: Column | str) -> Column:
     """Monday of the ISO week that contains the day."""
     col = F.col(day) if isinstance(day, str) else day

@@ -27,6 +27,7 @@ from pulsecube.operators import (
     activity,
     app_report,
     audience,
+    communities,
     comparison,
     cube,
     feed_kpis,
@@ -41,7 +42,7 @@ from pulsecube.plans import nightly_cube
 from pulsecube.plans import app_report as app_report_plan
 from pulsecube.plans.feed_report import FEED_REPORT_LABELS
 from pulsecube.plans.feed_report import feed_daily_report as build_feed_report
-from pulsecube.schemas import FEED_ACTIONS_SCHEMA
+from pulsecube.schemas import FEED_ACTIONS_SCHEMA, MESSAGE_ANSWERS_SCHEMA
 from pulsecube.sources import summary_table, tables, tsv
 from pulsecube.sources.workspace import run_folder
 from pulsecube.streaming import incremental
@@ -50,6 +51,7 @@ FEED = "feed_actions"
 MESSAGES = "message_actions"
 HISTORY = "activity_cube_history"
 PROFILES = "user_profiles"
+ANSWERS = "message_answers"
 
 
 def _feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +70,10 @@ def _profiles(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(tables.table_path(folder, PROFILES))
 
 
+def _answers(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(MESSAGE_ANSWERS_SCHEMA).parquet(tables.table_path(folder, ANSWERS))
+
+
 def _event_day_span(
     spark: SparkSession, folder: str, readers: tuple[Callable, ...] = (_feed, _messages)
 ) -> tuple[dt.date | None, dt.date | None]:
@@ -490,8 +496,17 @@ def approx_message_reach_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def message_replies_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of users who wrote to each other per day, and how many wrote both ways."""
-    answers = spark.read.parquet(tables.table_path(folder, "message_answers"))
-    return messenger.message_replies_daily(_messages(spark, folder), answers)
+    return messenger.message_replies_daily(_messages(spark, folder), _answers(spark, folder))
+
+
+def message_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of users each user mostly exchanges messages with."""
+    return communities.message_communities(_messages(spark, folder), _answers(spark, folder))
+
+
+def user_survival_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of users who still use the app after a number of weeks."""
+    return audience.user_survival_weekly(_feed(spark, folder), _messages(spark, folder))
 
 
 def app_dau_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -611,6 +626,17 @@ def message_kpi_streaming(spark: SparkSession, folder: str, progress: str | None
     return incremental.message_kpi_current(spark, stream)
 
 
+def reply_times_streaming(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
+    """How long each answered message waited, maintained from messages and answers read as streams."""
+    streams = incremental.reply_times_stream(
+        tables.table_path(folder, MESSAGES),
+        tables.table_path(folder, ANSWERS),
+        progress or run_folder(spark, "reply_times_streaming"),
+    )
+    incremental.run_until_caught_up(spark, *streams)
+    return incremental.reply_times_current(spark, streams)
+
+
 def activity_cube_streaming(spark: SparkSession, folder: str, progress: str | None = None) -> DataFrame:
     """The activity cube of every event day maintained from both tables read as streams."""
     streams = incremental.activity_cube_stream(

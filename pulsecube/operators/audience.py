@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pulsecube.functions.dates import DateLike, day_of, time_in_days, week_end_sunday
+from pulsecube.functions.dates import DateLike, day_of, time_in_days, week_end_sunday, week_start_monday
 from pulsecube.functions.numeric import safe_ratio
 
 
@@ -209,3 +209,28 @@ def user_lifecycle_weekly(feed: DataFrame, messages: DataFrame) -> DataFrame:
     before = F.lag("active_users", 1, 0).over(in_order)
     return filled.select(F.col("week").alias("week_end"), *counts).withColumn(
         "lost_users", before - F.col("retained_users"))
+
+
+def user_survival_weekly(feed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Kaplan-Meier survival: the share of users who still use the app after a number of weeks.
+
+    A user's ``weeks`` run from the first to the last week (Monday to Sunday)
+    with a feed row or a sent message. Users active in the latest week of the
+    tables may stay longer, so they count as at risk up to their weeks but
+    not as lost.
+    """
+    times = feed.select("user_id", "time").unionByName(messages.select("user_id", "time"))
+    spans = times.groupBy("user_id").agg(
+        week_start_monday(day_of(F.min("time"))).alias("first"), week_start_monday(day_of(F.max("time"))).alias("last"))
+    per_span = spans.groupBy((F.datediff("last", "first") / 7).cast("int").alias("weeks"), "last").agg(
+        F.count(F.lit(1)).alias("users"))
+    # At most one row per pair of weeks from here on, so windows over the whole table are small.
+    still = F.col("last") == F.max("last").over(Window.partitionBy())
+    counts = per_span.withColumn("still", still).groupBy("weeks").agg(
+        F.sum(F.when(F.col("still"), 0).otherwise(F.col("users"))).alias("lost"),
+        F.sum(F.when(F.col("still"), F.col("users")).otherwise(0)).alias("still_active"),
+    )
+    at_risk = F.sum(F.col("lost") + F.col("still_active")).over(Window.orderBy(F.desc("weeks")))
+    survival = F.product(1 - F.col("lost") / F.col("at_risk")).over(Window.orderBy("weeks"))
+    return counts.withColumn("at_risk", at_risk).select(
+        "weeks", "at_risk", "lost", "still_active", survival.alias("survival"))

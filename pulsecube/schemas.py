@@ -33,6 +33,8 @@ MESSAGE_ACTIONS_SCHEMA = T.StructType(
     ]
 )
 
+MESSAGE_ANSWERS_SCHEMA = T.StructType(MESSAGE_ACTIONS_SCHEMA.fields[:3])
+
 # Measures of the activity cube, in the column order of the summary table.
 CUBE_MEASURES = (
     "views",

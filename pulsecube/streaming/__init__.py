@@ -6,6 +6,7 @@ from pulsecube.streaming.incremental import (
     app_user_daily_stream,
     feed_kpi_stream,
     message_kpi_stream,
+    reply_times_stream,
 )
 
 __all__ = [
@@ -14,4 +15,5 @@ __all__ = [
     "app_user_daily_stream",
     "feed_kpi_stream",
     "message_kpi_stream",
+    "reply_times_stream",
 ]

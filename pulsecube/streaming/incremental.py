@@ -26,12 +26,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pulsecube.functions.dates import day_of
+from pulsecube.functions.dates import day_of, seconds_between
 from pulsecube.functions.numeric import round_half_even, safe_ratio
 from pulsecube.operators.activity import (
     DEMOGRAPHIC_DIMENSIONS,
@@ -43,7 +43,7 @@ from pulsecube.operators.activity import (
 from pulsecube.operators.app_report import feed_groups, message_groups, pair_feed_with_messages
 from pulsecube.operators.cube import segment_totals, stack_slices
 from pulsecube.operators.messenger import message_kpi_from_pairs, message_pairs
-from pulsecube.schemas import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA
+from pulsecube.schemas import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA, MESSAGE_ANSWERS_SCHEMA
 from pulsecube.sources.tables import reject_unusable
 from pulsecube.sources.workspace import child_names, is_directory, path_exists
 
@@ -290,3 +290,39 @@ def app_user_daily_current(
         F.sum("messages").alias("messages")
     )
     return pair_feed_with_messages(feeds, messages)
+
+
+# Reply times --------------------------------------------------------------
+
+def _distinct_messages(batch: DataFrame) -> DataFrame:
+    return batch.groupBy("user_id", "reciever_id", "time").agg(F.count(F.lit(1)).alias("n"))
+
+
+def reply_times_stream(
+    message_source: str, answer_source: str, folder: str, max_files_per_trigger: int | None = None
+) -> tuple[PartialAggregate, PartialAggregate]:
+    """Messages and answers, each reduced to its distinct rows."""
+    return (
+        PartialAggregate(message_source, MESSAGE_ACTIONS_SCHEMA, _distinct_messages, f"{folder}/messages",
+                         max_files_per_trigger, ("n",)),
+        PartialAggregate(answer_source, MESSAGE_ANSWERS_SCHEMA, _distinct_messages, f"{folder}/answers",
+                         max_files_per_trigger, ("n",)),
+    )
+
+
+def reply_times_current(spark: SparkSession, streams: tuple[PartialAggregate, PartialAggregate]) -> DataFrame:
+    """Every answer read so far with the message it belongs to and the seconds between them.
+
+    That is the latest message the other way at or before the answer's time;
+    one that arrives later still counts. Messages and answers of two users
+    are brought together in order of time, so no answer meets all messages
+    of its pair.
+    """
+    asked = streams[0].read(spark).where("reciever_id IS NOT NULL").select(
+        F.col("user_id").alias("reciever_id"), F.col("reciever_id").alias("user_id"), "time", F.col("time").alias("asked"))
+    answers = streams[1].read(spark).select("user_id", "reciever_id", "time").distinct()
+    in_order = Window.partitionBy("user_id", "reciever_id").orderBy("time", F.col("asked").isNull())
+    latest = F.last("asked", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    both = asked.unionByName(answers, allowMissingColumns=True).withColumn("asked_at", latest)
+    return both.where("asked IS NULL").select(
+        "user_id", "reciever_id", "time", "asked_at", seconds_between("asked_at", "time").alias("wait_seconds"))

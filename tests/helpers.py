@@ -10,7 +10,7 @@ import duckdb
 
 from pulsecube.schemas import FEED_ACTIONS_SCHEMA, MESSAGE_ACTIONS_SCHEMA
 
-TABLES = ("feed_actions", "message_actions", "activity_cube_history", "user_profiles")
+TABLES = ("feed_actions", "message_actions", "message_answers", "activity_cube_history", "user_profiles")
 
 
 def sql_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:

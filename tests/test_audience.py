@@ -165,3 +165,22 @@ def test_new_users_daily_brute_force(spark):
         expected.append((day, len(users), new, len(users) - new, new / len(users)))
     result = new_users_daily(feed_frame(spark, feed_rows), message_frame(spark, msg_rows))
     assert_same_rows([tuple(r) for r in result.collect()], expected)
+
+
+def test_user_survival_weekly_hand_worked(spark):
+    from pulsecube.operators.audience import user_survival_weekly
+    from tests.helpers import message_frame
+
+    monday = dt.date(2024, 12, 30)
+    # user: weeks active; the latest week is 3
+    active = {1: [0], 2: [0, 0], 3: [0, 2], 4: [1, 3], 5: [3], 6: [0, 3]}
+    rows = [_row(u, 1, "view", monday + dt.timedelta(days=7 * w + 6), 23) for u, weeks in active.items() for w in weeks]
+    sent = [(7, 1, dt.datetime.combine(monday, dt.time()), 1, 30, "iOS", "Russia", "ads"),
+            (7, None, dt.datetime.combine(monday + dt.timedelta(days=14), dt.time()), 1, 30, "iOS", "Russia", "ads")]
+    result = user_survival_weekly(feed_frame(spark, rows), message_frame(spark, sent))
+    assert_same_rows([tuple(r) for r in result.collect()], [
+        (0, 7, 2, 1, 5 / 7),
+        (2, 4, 2, 1, 5 / 7 * 2 / 4),
+        (3, 1, 0, 1, 5 / 7 * 2 / 4),
+    ])
+    assert user_survival_weekly(feed_frame(spark, []), message_frame(spark, [])).collect() == []

@@ -40,8 +40,8 @@ WHOLE_TABLE_JOBS = [
     "feed_actions_validation", "message_actions_validation", "event_repeats_daily",
     "cube_history_dedupe", "cube_history_load_audit", "cube_history_missing_days",
     "user_retention_daily", "active_users_rolling_daily", "new_users_daily",
-    "user_lifecycle_weekly", "user_sessions", "active_hours_local", "event_tables_clean", 
-    "activity_cube_by_receiver",
+    "user_lifecycle_weekly", "user_sessions", "active_hours_local", "event_tables_clean",
+    "activity_cube_by_receiver", "user_survival_weekly", "reply_times_streaming",
 ]
 SQL_NAME = {"activity_cube_range": "activity_cube_range"}
 

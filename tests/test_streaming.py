@@ -1,6 +1,8 @@
 """Streaming jobs: late rows, a stop and restart, and a replayed micro-batch."""
 
+import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +10,11 @@ from pyspark.sql import functions as F
 from pulsecube.operators.cube import activity_cube_range
 from pulsecube.operators.feed_kpis import feed_kpi_daily
 from pulsecube.operators.messenger import message_kpi_daily
+from pulsecube.schemas import MESSAGE_ANSWERS_SCHEMA
 from pulsecube.sources.tables import read_feed_actions, read_message_actions, table_path
 from pulsecube.streaming import incremental
 
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, message_frame
 
 
 def _rows(df):
@@ -136,3 +139,34 @@ def test_compaction_of_cube_partials(spark, arriving):
         _rows(incremental.activity_cube_current(spark, streams)),
         _rows(activity_cube_range(feed, messages, None, None)),
     )
+
+
+def test_reply_times_count_late_messages_across_a_restart(spark, scratch):
+    rng = random.Random(4)
+    start = dt.datetime(2024, 10, 26, 22)  # the night clocks change in many time zones
+
+    def at(minutes):
+        return start + dt.timedelta(minutes=minutes, microseconds=minutes)
+
+    messages = [(rng.randrange(4), rng.choice([0, 1, 2, 3, None]), at(rng.randrange(600))) for _ in range(120)]
+    answers = [(rng.randrange(4), rng.choice([0, 1, 2, 3, None]), at(rng.randrange(600))) for _ in range(80)]
+    messages += messages[:5] + [(8, 9, at(7))]
+    answers += answers[:5] + [(9, 8, at(7)), (9, 8, at(6))]  # at the same time, and before any message
+    expected = []
+    for user, other, time in set(answers):
+        asked = max((t for a, b, t in messages if (a, b) == (other, user) and other is not None and t <= time), default=None)
+        expected.append((user, other, time, asked, (time - asked).total_seconds() if asked else None))
+
+    streams = incremental.reply_times_stream(f"{scratch}/messages", f"{scratch}/answers", f"{scratch}/progress", 1)
+    for part in (1, 0):  # answers whose messages come only after the restart
+        sent = [(*row, 1, 30, "iOS", "Russia", "ads") for row in messages[part::2]]
+        message_frame(spark, sent).coalesce(2).write.mode("append").parquet(f"{scratch}/messages")
+        answered = spark.createDataFrame(answers[part::2], MESSAGE_ANSWERS_SCHEMA)
+        answered.coalesce(2).write.mode("append").parquet(f"{scratch}/answers")
+        incremental.run_until_caught_up(spark, *streams)
+    _drop_last_commit(streams[0].checkpoint)
+    incremental.run_until_caught_up(spark, *streams)
+    assert_same_rows(_rows(incremental.reply_times_current(spark, streams)), expected)
+    for stream in streams:
+        stream.compact(spark)
+    assert_same_rows(_rows(incremental.reply_times_current(spark, streams)), expected)
