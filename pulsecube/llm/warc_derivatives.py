@@ -8,7 +8,7 @@ id, so a repeated run writes the same records.
 
 Records of other types have no derivatives. A response with an empty or
 missing payload gives an empty text. The text is that of the page without its
-transfer and content encodings; ``problem`` names an encoding that could not
+transfer and content encodings, read in its own charset; ``problem`` names an encoding that could not
 be undone. Digests are those of the payload as stored. Bytes that are no WARC record give one
 row without a type that says so in ``problem``; null records give nothing.
 Repeated records are derived each time.
@@ -17,6 +17,7 @@ Repeated records are derived each time.
 from __future__ import annotations
 
 import base64
+import codecs
 import hashlib
 import re
 import uuid
@@ -34,6 +35,10 @@ COLUMNS = ("record_id", "warc_type", "refers_to", "target_uri", "warc_date", "pa
            "record", "problem")
 
 CHUNK_SIZE = re.compile(rb"[ \t]*([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+BYTE_ORDER_MARKS = ((codecs.BOM_UTF8, "utf-8"), (codecs.BOM_UTF16_LE, "utf-16-le"), (codecs.BOM_UTF16_BE, "utf-16-be"))
+HEADER_CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+# Comments match too, so that statements inside them do not count.
+PAGE_CHARSET = re.compile(rb"<!--.*?(?:-->|\Z)|<meta\s[^<>]*?charset\s*=\s*[\"']?\s*([\w.:-]+)", re.I | re.S)
 
 
 def digest(data: bytes) -> str:
@@ -124,17 +129,35 @@ def without_encodings(payload: bytes, http: Headers) -> tuple[bytes, list[str]]:
     return payload, problems
 
 
+def decoded(payload: bytes, content_type: str, html: bool) -> str:
+    """A payload as text, by its byte-order mark, else its HTTP header, else the page's own statement, else UTF-8.
+
+    A statement that names no known charset is passed over.
+    """
+    for mark, charset in BYTE_ORDER_MARKS:
+        if payload.startswith(mark):
+            return payload[len(mark):].decode(charset, "replace")
+    stated = [found[1] for found in [HEADER_CHARSET.search(content_type)] if found]
+    if html:
+        own = next((found[1] for found in PAGE_CHARSET.finditer(payload) if found[1]), b"utf-8").decode()
+        # A page whose statement can be read byte by byte is not in UTF-16, whatever it says.
+        stated.append("utf-8" if own.lower().startswith("utf-16") else own)
+    for charset in stated:
+        try:
+            return payload.decode(charset, "replace")
+        except (LookupError, ValueError):
+            continue
+    return payload.decode("utf-8", "replace")
+
+
 def visible_text(payload: bytes, content_type: str) -> str:
     """Text of a payload: the blocks of an HTML page, plain text as it is, nothing for other types."""
-    charset = re.search(r"charset=\"?([\w-]+)", content_type)
-    try:
-        text = payload.decode(charset[1] if charset else "utf-8", "replace")
-    except LookupError:
-        text = payload.decode("utf-8", "replace")
     kind = content_type.partition(";")[0].strip().lower()
-    if kind in ("", "text/html", "application/xhtml+xml"):
-        return "\n".join(block for _, block, _ in BlockTree(text).blocks)
-    return text if kind.startswith("text/") else ""
+    html = kind in ("", "text/html", "application/xhtml+xml")
+    if not html and not kind.startswith("text/"):
+        return ""
+    text = decoded(payload, content_type, html)
+    return "\n".join(block for _, block, _ in BlockTree(text).blocks) if html else text
 
 
 def derived(record: bytes) -> list[tuple]:
