@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pulsecube.functions.dates import DateLike, day_of, time_in_days, to_date_value, week_end_sunday
 from pulsecube.functions.labels import age_band, gender_label
 from pulsecube.functions.numeric import round_half_even, safe_ratio
+from pulsecube.operators.workload import tasks_for
 
 KPI_METRICS = ("dau", "views", "likes", "ctr")
 
@@ -103,8 +104,10 @@ def feed_kpi_by_segment_daily(
     """Feed KPIs per day and per gender label, age band and OS, with exact DAU per segment.
 
     Rows are summed per user and segment before they are repeated per dimension.
+    A user's rows of a day stay in one task until they are counted.
     """
-    per_user = _labelled(feed, start, end).groupBy("event_date", "user_id", "gender", "age", "os").agg(
+    rows = _labelled(feed, start, end)
+    per_user = rows.repartition(tasks_for(rows), "event_date", "user_id").groupBy("event_date", "user_id", "gender", "age", "os").agg(
         views_col().alias("views"), likes_col().alias("likes")
     )
     sliced = _segment_slices(per_user, {name: F.col(name) for name in ("gender", "age", "os")})
