@@ -244,13 +244,13 @@ def approx_dau_daily(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
 def ctr_by_post_daily(feed: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Distinct users, views, likes and CTR per day and post (null post kept as its own group).
 
-    Separates content effects from user effects in the CTR. The distinct
-    user count is planned by Spark in two steps keyed first by (day, post,
-    user), so a post that draws a large share of all rows is spread over
-    many tasks before its partial counts meet.
+    Separates content effects from user effects in the CTR. Rows are dealt
+    out by (day, post, user), so a post that draws a large share of all rows
+    is spread over many tasks before its partial counts meet.
     """
-    rows = _in_days(feed, start, end)
-    per_post = rows.groupBy(day_of("time").alias("event_date"), "post_id").agg(
+    rows = _in_days(feed, start, end).select(day_of("time").alias("event_date"), "post_id", "user_id", "action")
+    dealt = rows.repartition(tasks_for(rows), "event_date", "post_id", "user_id")
+    per_post = dealt.groupBy("event_date", "post_id").agg(
         F.count_distinct("user_id").alias("users"),
         views_col().alias("views"),
         likes_col().alias("likes"),

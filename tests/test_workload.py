@@ -28,3 +28,7 @@ def messages(spark):
 
 def test_segment_kpis_deal_rows_by_table_size(feed, capsys):
     assert _largest_deal(feed_kpis.feed_kpi_by_segment_daily(feed), capsys) == 30
+
+
+def test_post_ctr_deals_rows_by_table_size(feed, capsys):
+    assert _largest_deal(feed_kpis.ctr_by_post_daily(feed), capsys) == 30
