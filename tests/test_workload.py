@@ -32,3 +32,7 @@ def test_segment_kpis_deal_rows_by_table_size(feed, capsys):
 
 def test_post_ctr_deals_rows_by_table_size(feed, capsys):
     assert _largest_deal(feed_kpis.ctr_by_post_daily(feed), capsys) == 30
+
+
+def test_top_posts_deal_rows_by_table_size(feed, capsys):
+    assert _largest_deal(feed_kpis.top_posts_daily(feed), capsys) == 30
