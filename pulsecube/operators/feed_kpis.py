@@ -162,8 +162,9 @@ def viral_post_share_daily(feed: DataFrame, min_reach_percent: int = 1) -> DataF
     Views without a post count for the day only. The day's viewers are counted
     from its (user, post) rows, which also give every post's reach.
     """
-    seen = feed.where(F.col("action") == "view").groupBy(
-        day_of("time").alias("event_date"), "user_id", "post_id").agg(F.count(F.lit(1)).alias("views"))
+    shown = feed.where(F.col("action") == "view").select(day_of("time").alias("event_date"), "user_id", "post_id")
+    seen = shown.repartition(tasks_for(shown), "event_date", "user_id").groupBy(
+        "event_date", "user_id", "post_id").agg(F.count(F.lit(1)).alias("views"))
     days = seen.groupBy("event_date", "user_id").agg(F.sum("views").alias("views")).groupBy("event_date").agg(
         F.count("user_id").alias("viewers"), F.sum("views").alias("views"))
     posts = seen.where(F.col("post_id").isNotNull()).groupBy("event_date", "post_id").agg(

@@ -36,3 +36,7 @@ def test_post_ctr_deals_rows_by_table_size(feed, capsys):
 
 def test_top_posts_deal_rows_by_table_size(feed, capsys):
     assert _largest_deal(feed_kpis.top_posts_daily(feed), capsys) == 30
+
+
+def test_viral_posts_deal_rows_by_table_size(feed, capsys):
+    assert _largest_deal(feed_kpis.viral_post_share_daily(feed), capsys) == 30
