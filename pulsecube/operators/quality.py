@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsecube.functions.dates import day_of
+from pulsecube.operators.workload import tasks_for
 
 KNOWN_ACTIONS = ("view", "like")
 KNOWN_SOURCES = ("ads", "organic")
@@ -46,10 +47,15 @@ def message_rules() -> dict[str, Column]:
     }
 
 
+def _copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once (nulls equal) with its number of copies in ``_n``."""
+    dealt = rows.repartition(tasks_for(rows), *rows.columns)
+    return dealt.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def rule_counts(raw: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     """One row per rule (and ``repeated_row``) with the number of rows breaking it."""
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    totals = groups.agg(
+    totals = _copies(raw).agg(
         *[F.sum(F.when(pred, F.col("_n")).otherwise(0)).alias(name) for name, pred in rules.items()],
         F.sum(F.col("_n") - 1).alias("repeated_row"),
     )

@@ -40,3 +40,7 @@ def test_top_posts_deal_rows_by_table_size(feed, capsys):
 
 def test_viral_posts_deal_rows_by_table_size(feed, capsys):
     assert _largest_deal(feed_kpis.viral_post_share_daily(feed), capsys) == 30
+
+
+def test_validation_deals_rows_by_table_size(feed, capsys):
+    assert _largest_deal(quality.validate_feed_actions(feed).counts, capsys) == 30
