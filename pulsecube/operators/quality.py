@@ -112,9 +112,7 @@ def validate_message_actions(raw: DataFrame) -> Validation:
 
 def repeats_by_day(raw: DataFrame, table_name: str) -> DataFrame:
     """Per day: stored rows, distinct rows (all columns, nulls equal) and repeats."""
-    rows = raw.where(F.col("time").isNotNull())
-    groups = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
-    daily = groups.groupBy(day_of("time").alias("event_date")).agg(
+    daily = _copies(raw.where(F.col("time").isNotNull())).groupBy(day_of("time").alias("event_date")).agg(
         F.sum("_n").alias("stored_rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
     return daily.select(

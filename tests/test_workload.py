@@ -44,3 +44,7 @@ def test_viral_posts_deal_rows_by_table_size(feed, capsys):
 
 def test_validation_deals_rows_by_table_size(feed, capsys):
     assert _largest_deal(quality.validate_feed_actions(feed).counts, capsys) == 30
+
+
+def test_repeats_deal_rows_by_table_size(feed, messages, capsys):
+    assert _largest_deal(quality.event_repeats_daily(feed, messages), capsys) == 30
