@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsecube.functions.dates import DateLike, day_of, time_in_days, week_end_sunday, week_start_monday
 from pulsecube.functions.numeric import safe_ratio
+from pulsecube.operators.workload import tasks_for
 
 
 def _user_days(feed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -78,18 +79,18 @@ def user_retention_daily(feed: DataFrame, horizons: tuple[int, ...] = RETENTION_
     """Per day: feed users of that day and how many are active again ``k`` days later.
 
     A user is active on a day with any feed row. The rows are first reduced
-    to one per (day, user), so the raw table passes through one map-side
-    aggregation only. Each active day is then copied to the days ``0`` and
-    ``k`` before it, tagged with the offset, and the copies are aggregated
-    once per (day, user): offset 0 marks a cohort member and offset ``k`` a
+    to one per (day, user), then a user's days are brought together. Each
+    active day is copied to the days ``0`` and ``k`` before it, tagged with
+    the offset, and the copies are aggregated there per (day, user): offset 0 marks a cohort member and offset ``k`` a
     return after ``k`` days. This replaces a self-join of users' active days,
     which would pair every two days of a user, with aggregations. Counts
     for a horizon that reaches past the latest feed day are null, since the
     return cannot be observed yet; the shares are the counts over ``users``.
     """
     offsets = (0, *horizons)
-    active = feed.select(day_of("time").alias("day"), "user_id").distinct()
-    tagged = active.select(
+    tasks = tasks_for(feed)
+    active = feed.select(day_of("time").alias("day"), "user_id").repartition(tasks, "day", "user_id").distinct()
+    tagged = active.repartition(tasks, "user_id").select(
         "user_id",
         "day",
         F.explode(F.array(*[F.lit(k) for k in offsets])).alias("offset"),

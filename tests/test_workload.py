@@ -48,3 +48,7 @@ def test_validation_deals_rows_by_table_size(feed, capsys):
 
 def test_repeats_deal_rows_by_table_size(feed, messages, capsys):
     assert _largest_deal(quality.event_repeats_daily(feed, messages), capsys) == 30
+
+
+def test_retention_deals_rows_by_table_size(feed, capsys):
+    assert _largest_deal(audience.user_retention_daily(feed), capsys) == 30
