@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pulsecube.functions.dates import DateLike, day_of, time_in_days, to_date_value
 from pulsecube.operators.profiles import with_profile
+from pulsecube.operators.workload import tasks_for
 
 HOURLY_METRICS = ("feed_users", "views", "likes", "senders", "messages")
 
@@ -65,9 +66,14 @@ def active_hours_local(feed: DataFrame, messages: DataFrame, profiles: DataFrame
 
     The clock shift is that of the user's profile on the day of the event; without one it is 0.
     """
-    minutes = _actions(feed, messages).groupBy(
-        "user_id", day_of("time").alias("event_date"), (F.hour("time") * 60 + F.minute("time")).alias("minute")
-    ).agg(F.sum("feed_rows").alias("feed_rows"), F.sum("messages").alias("messages"))
+    tasks = tasks_for(feed, messages)
+    actions = _actions(feed, messages).select(
+        "user_id", day_of("time").alias("event_date"), (F.hour("time") * 60 + F.minute("time")).alias("minute"),
+        "feed_rows", "messages",
+    )
+    minutes = actions.repartition(tasks, "user_id", "event_date").groupBy("user_id", "event_date", "minute").agg(
+        F.sum("feed_rows").alias("feed_rows"), F.sum("messages").alias("messages")
+    ).repartition(tasks, "user_id")
     local = F.col("minute") + F.coalesce("clock_shift", F.lit(0))
     local_day = F.date_add("event_date", F.floor(local / 1440).cast("int"))
     per_user = with_profile(minutes, profiles, ["clock_shift"]).groupBy(

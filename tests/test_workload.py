@@ -52,3 +52,8 @@ def test_repeats_deal_rows_by_table_size(feed, messages, capsys):
 
 def test_retention_deals_rows_by_table_size(feed, capsys):
     assert _largest_deal(audience.user_retention_daily(feed), capsys) == 30
+
+
+def test_active_hours_deal_rows_by_table_size(spark, feed, messages, capsys):
+    profiles = spark.createDataFrame([], "user_id long, valid_from date, clock_shift int")
+    assert _largest_deal(rhythm.active_hours_local(feed, messages, profiles), capsys) == 31
