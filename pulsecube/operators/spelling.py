@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pulsecube.operators.workload import tasks_for
+
 CATEGORIES = ("action", "os", "country", "source")
 
 
@@ -34,12 +36,15 @@ def spelling_dictionary(*events: DataFrame) -> DataFrame:
     """For each stored text of a category column: category, stored and spelling (null for blank text).
 
     Spellings are counted over all ``events``; ties go to the smallest by code point.
+    Rows are counted per combination of texts first, of which there are few.
     """
     def stored(table: DataFrame) -> DataFrame:
-        texts = [F.struct(F.lit(c).alias("category"), F.col(c).alias("stored")) for c in CATEGORIES if c in table.columns]
-        return table.select(F.explode(F.array(*texts)).alias("text")).select("text.*").where("stored is not null")
+        present = [c for c in CATEGORIES if c in table.columns]
+        texts = [F.struct(F.lit(c).alias("category"), F.col(c).alias("stored")) for c in present]
+        combined = table.groupBy(*present).agg(F.count(F.lit(1)).alias("rows"))
+        return combined.select(F.explode(F.array(*texts)).alias("text"), "rows").select("text.*", "rows").where("stored is not null")
 
-    counts = reduce(DataFrame.union, map(stored, events)).groupBy("category", "stored").agg(F.count(F.lit(1)).alias("rows"))
+    counts = reduce(DataFrame.union, map(stored, events)).groupBy("category", "stored").agg(F.sum("rows").alias("rows"))
     counts = counts.withColumn("trimmed", trimmed_nfc("stored")).withColumn("alike", lower("trimmed"))
     most = (
         counts.groupBy("category", "alike", "trimmed").agg(F.sum("rows").alias("rows"))
@@ -57,4 +62,4 @@ def cleaned(events: DataFrame, dictionary: DataFrame) -> DataFrame:
                 F.col("stored").alias("_stored"), F.col("spelling").alias("_spelling"))
             rows = rows.join(known, F.col(category) == F.col("_stored"), "left").withColumn(
                 category, F.col("_spelling")).drop("_stored", "_spelling")
-    return rows.select(*events.columns).distinct()
+    return rows.select(*events.columns).repartition(tasks_for(events), *events.columns).distinct()

@@ -30,6 +30,11 @@ def test_segment_kpis_deal_rows_by_table_size(feed, capsys):
     assert _largest_deal(feed_kpis.feed_kpi_by_segment_daily(feed), capsys) == 30
 
 
+def test_clean_rows_are_dealt_by_table_size(feed, capsys):
+    dictionary = spelling.spelling_dictionary(feed)
+    assert _largest_deal(spelling.cleaned(feed, dictionary), capsys) == 30
+
+
 def test_post_ctr_deals_rows_by_table_size(feed, capsys):
     assert _largest_deal(feed_kpis.ctr_by_post_daily(feed), capsys) == 30
 
