@@ -60,8 +60,8 @@ def app_report_text(labels: Mapping[str, str] = APP_REPORT_LABELS) -> Column:
 
 
 def all_digits(column: str) -> Column:
-    """A number as text without an exponent, as spreadsheets read it."""
-    return F.expr(f"format_number({column}, '0.0################')").alias(column)
+    """A number as text without an exponent, as spreadsheets read it, with every digit however small it is."""
+    return F.call_function("format_number", F.col(column), F.lit("0.0" + "#" * 339)).alias(column)
 
 
 @dataclass(frozen=True)
