@@ -1,8 +1,7 @@
 """When and for how long people use the app: visits, active hours and hourly alerts.
 
 Every query first reduces the events to one row per user and short stretch of
-time. What follows grows with users and hours, not with events, and an
-account that holds a large share of all events is reduced before any shuffle.
+time. What follows grows with users and hours, not with events.
 """
 
 from __future__ import annotations
