@@ -245,17 +245,27 @@ def approx_dau_daily(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
 def ctr_by_post_daily(feed: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
     """Distinct users, views, likes and CTR per day and post (null post kept as its own group).
 
-    Separates content effects from user effects in the CTR. Rows are dealt
-    out by (day, post, user), so a post that draws a large share of all rows
-    is spread over many tasks before its partial counts meet.
+    Separates content effects from user effects in the CTR. A post's users are
+    split into parts that are counted in different tasks, so a post that draws a
+    large share of all rows is spread over many of them: several parts per task,
+    which evens out their sizes. The counts of the parts then meet in as many
+    tasks as the rows were dealt to.
     """
     rows = _in_days(feed, start, end).select(day_of("time").alias("event_date"), "post_id", "user_id", "action")
-    dealt = rows.repartition(tasks_for(rows), "event_date", "post_id", "user_id")
-    per_post = dealt.groupBy("event_date", "post_id").agg(
+    tasks = tasks_for(rows)
+    part = F.pmod(F.hash("user_id"), F.lit(16 * tasks)).alias("part")
+    per_part = rows.select("*", part).repartition(tasks, "event_date", "post_id", "part").groupBy(
+        "event_date", "post_id", "part"
+    ).agg(
         F.count_distinct("user_id").alias("users"),
         views_col().alias("views"),
         likes_col().alias("likes"),
     )
+    per_post = per_part.repartition(tasks, "event_date", "post_id").groupBy("event_date", "post_id").agg(
+        F.sum("users").alias("users"),
+        F.sum("views").alias("views"),
+        F.sum("likes").alias("likes"),
+    )
     return _with_ctr(per_post)
 
 

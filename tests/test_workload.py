@@ -8,10 +8,14 @@ from pulsecube.operators import audience, feed_kpis, quality, rhythm, spelling,
 from tests.helpers import feed_frame, message_frame, ts
 
 
-def _largest_deal(frame, capsys) -> int:
+def _deals(frame, capsys) -> list[int]:
     frame.explain()
     found = re.findall(r"hashpartitioning\(.*?, (\d+)\), REPARTITION_BY_NUM", capsys.readouterr().out)
-    return max(map(int, found), default=0)
+    return [int(tasks) for tasks in found]
+
+
+def _largest_deal(frame, capsys) -> int:
+    return max(_deals(frame, capsys), default=0)
 
 
 @pytest.fixture()
@@ -43,6 +47,16 @@ def test_top_posts_deal_rows_by_table_size(feed, capsys):
     assert _largest_deal(feed_kpis.top_posts_daily(feed), capsys) == 30
 
 
+def test_counts_of_a_post_meet_in_as_many_tasks_as_the_rows_need(feed, capsys):
+    assert feed_kpis.ctr_by_post_daily(feed).rdd.getNumPartitions() == 30
+    assert _deals(feed_kpis.top_posts_daily(feed), capsys) == [30, 30]
+
+
+def test_users_of_one_post_are_spread_over_tasks_and_counted_once(feed):
+    twice = feed.unionByName(feed)
+    assert [tuple(r)[1:] for r in feed_kpis.ctr_by_post_daily(twice).collect()] == [(7, 300, 600, 0, 0.0)]
+
+
 def test_viral_posts_deal_rows_by_table_size(feed, capsys):
     assert _largest_deal(feed_kpis.viral_post_share_daily(feed), capsys) == 30
 
